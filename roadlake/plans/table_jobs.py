@@ -176,3 +176,21 @@ SELECT CASE WHEN eventId IS NULL AND driverId IS NULL THEN '{}'
        END AS value
 FROM driving_events
 """
+
+
+def dataset_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Dataset and table names of each distinct arriving file name; a table-name clash fails."""
+    from roadlake.sources.csv_folder import check_unique_table_names, with_dataset_names
+
+    files = _t(spark, folder, "event_feed").select("file_name").distinct()
+    return check_unique_table_names(with_dataset_names(files)).select("file_name", "dataset_name", "table_name")
+
+
+DATASET_NAME_SQL = r"""
+WITH f AS (SELECT DISTINCT file_name FROM event_feed),
+     d AS (SELECT file_name,
+             CASE WHEN contains(file_name, '.')
+                  THEN translate(regexp_replace(file_name, '\.[^.]*$', ''), '/\:*?"<>|', '')
+                  ELSE file_name END AS dataset_name FROM f)
+SELECT file_name, dataset_name, regexp_replace(dataset_name, '[^A-Za-z0-9_]', '_', 'g') AS table_name FROM d
+"""
