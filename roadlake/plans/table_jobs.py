@@ -194,3 +194,34 @@ WITH f AS (SELECT DISTINCT file_name FROM event_feed),
                   ELSE file_name END AS dataset_name FROM f)
 SELECT file_name, dataset_name, regexp_replace(dataset_name, '[^A-Za-z0-9_]', '_', 'g') AS table_name FROM d
 """
+
+
+def feed_parse_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of the arriving event files, typed, with a parse status."""
+    from roadlake.operators.feed import parse_feed_lines
+
+    return parse_feed_lines(_t(spark, folder, "event_feed"))
+
+
+def message_payload_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic record's payload parsed into typed ids, with a status."""
+    from roadlake.operators.feed import parse_payloads
+
+    return parse_payloads(_t(spark, folder, "topic_records"))
+
+
+def feed_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving files that repeat an earlier file's content under a new name."""
+    from roadlake.operators.feed import redelivered_files
+
+    return redelivered_files(_t(spark, folder, "event_feed"))
+
+
+FEED_REDELIVERED_FILES_SQL = """
+WITH c AS (SELECT file_name, min(arrived_at) AS arrived_at,
+                  coalesce(string_agg(CASE WHEN line_no > 1 THEN line END, chr(10) ORDER BY line_no), '') AS content,
+                  count(*) FILTER (WHERE line_no > 1) AS n
+           FROM event_feed GROUP BY file_name),
+     f AS (SELECT content, n, arg_min(file_name, (arrived_at, file_name)) AS first FROM c GROUP BY content, n)
+SELECT c.file_name, f.first AS copy_of FROM c JOIN f USING (content, n) WHERE c.file_name <> f.first
+"""
