@@ -225,3 +225,53 @@ WITH c AS (SELECT file_name, min(arrived_at) AS arrived_at,
      f AS (SELECT content, n, arg_min(file_name, (arrived_at, file_name)) AS first FROM c GROUP BY content, n)
 SELECT c.file_name, f.first AS copy_of FROM c JOIN f USING (content, n) WHERE c.file_name <> f.first
 """
+
+
+# Estimates, graphs and models ----------------------------------------------
+
+def approx_distinct_drivers_per_route(spark: SparkSession, folder: str) -> DataFrame:
+    from roadlake.operators.approx import approx_distinct_drivers_per_route as run
+
+    return run(_t(spark, folder, "driving_events"))
+
+
+def approx_weekly_miles_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from roadlake.operators.approx import approx_weekly_miles_quantiles as run
+
+    return run(_t(spark, folder, "timesheet"))
+
+
+def approx_heavy_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    from roadlake.operators.approx import approx_heavy_drivers as run
+
+    return run(_t(spark, folder, "topic_records"))
+
+
+def sampled_events_per_type(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    from roadlake.operators.approx import sampled_events_per_type as run
+
+    return run(_t(spark, folder, "driving_events"), fraction, seed)
+
+
+def city_reachability(spark: SparkSession, folder: str) -> DataFrame:
+    from roadlake.operators.graph import city_reachability as run, route_legs
+
+    return run(spark, route_legs(_t(spark, folder, "driving_events"), _t(spark, folder, "event_updates")))
+
+
+def truck_sharing_groups(spark: SparkSession, folder: str) -> DataFrame:
+    from roadlake.operators.graph import truck_sharing_groups as run
+
+    return run(spark, _t(spark, folder, "driving_events"))
+
+
+def event_hotspot_clusters(spark: SparkSession, folder: str, k: int = 12) -> DataFrame:
+    from roadlake.operators.models import event_hotspots
+
+    return event_hotspots(_t(spark, folder, "driving_events"), k=k)
+
+
+def driver_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    from roadlake.operators.models import driver_risk_scores
+
+    return driver_risk_scores(_t(spark, folder, "timesheet"), _t(spark, folder, "driving_events"))
