@@ -109,12 +109,14 @@ def drivers_without_timesheet(drivers: DataFrame, timesheet: DataFrame) -> DataF
 def driver_event_gaps(events: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Seconds between each driver's consecutive events, ordered by (eventTime, eventId).
 
-    Events are first made distinct by eventId. The previous event is found per
+    Events are first made distinct by eventId (a deterministic aggregate, so the
+    plan can share that stage between branches). The previous event is found per
     (driver, time bucket) with a carry-over from the previous bucket, so a hot
     driver is spread over many tasks.
     """
-    rows = (events.where(F.col("eventTime").isNotNull())
-            .select("driverId", "eventId", "eventTime").dropDuplicates(["eventId"]))
+    one = F.min(F.struct("driverId", "eventTime")).alias("e")
+    rows = (events.where(F.col("eventTime").isNotNull()).groupBy("eventId").agg(one)
+            .select("e.driverId", "eventId", "e.eventTime"))
     bucket = F.floor(F.unix_micros("eventTime") / F.lit(bucket_seconds * 1_000_000))
     with_prev = previous_in_key(rows, "driverId", ["eventTime", "eventId"], bucket, ["eventTime"])
     gap = (F.unix_micros("eventTime") - F.unix_micros("prev_eventTime")) / F.lit(1e6)

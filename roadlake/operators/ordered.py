@@ -37,17 +37,17 @@ def previous_in_key(
         *[F.lag(c).over(in_bucket).alias(f"_lag_{c}") for c in carry],
         F.row_number().over(in_bucket).alias("_rn"),
     )
-    # One row per (key, bucket): its last row, then the last row of the previous bucket.
+    # One row per (key, bucket) with its last row (a partial aggregate over the same
+    # shuffle as the window), then for each bucket the last row of the previous one.
     last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_v_{c}") for c in carry]))
-    summary = b.groupBy(key, "_bucket").agg(last.alias("_last"))
+    lasts = b.groupBy(key, "_bucket").agg(last.alias("_last"))
     by_key = Window.partitionBy(key).orderBy("_bucket")
-    prev_bucket = summary.select(key, "_bucket", F.lag("_last").over(by_key).alias("_prev"))
-    firsts = local.where(F.col("_rn") == 1).join(prev_bucket, [key, "_bucket"], "left")
-    firsts = firsts.select(
+    prev_bucket = lasts.select(key, "_bucket", F.lag("_last").over(by_key).alias("_prev"))
+    # Each row joins its bucket's carry-over (one row per bucket, so the join never
+    # multiplies rows); the first row of a bucket takes it, the others their lag.
+    joined = local.join(prev_bucket, [key, "_bucket"], "left")
+    first = F.col("_rn") == 1
+    return joined.select(
         *[c for c in df.columns],
-        *[F.col(f"_prev._v_{c}").alias(f"prev_{c}") for c in carry],
+        *[F.when(first, F.col(f"_prev._v_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in carry],
     )
-    rest = local.where(F.col("_rn") > 1).select(
-        *[c for c in df.columns], *[F.col(f"_lag_{c}").alias(f"prev_{c}") for c in carry]
-    )
-    return firsts.unionByName(rest)

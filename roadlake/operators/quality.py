@@ -55,20 +55,23 @@ def event_quarantine(events: DataFrame, drivers: DataFrame) -> DataFrame:
     return tagged.select("eventId", "driverId", reason.alias("reason"))
 
 
-def split_quarantine(tagged: DataFrame, clean_path: str, quarantine_path: str,
-                     reason: str = "reason", fmt: str = "parquet") -> None:
-    """Write valid rows to ``clean_path`` and bad rows, with their reason, to ``quarantine_path``.
-
-    The tagged rows are written once, partitioned by reason, then both sides are
-    registered from that single write, so the validation runs once.
+def split_quarantine(tagged: DataFrame, root: str, reason: str = "reason", ok_value: str | None = None,
+                     fmt: str = "parquet") -> tuple[str, str]:
+    """Write valid rows and quarantined rows in one pass; returns (clean_path, quarantine_path).
+
+    A row is valid when ``reason`` is null (or equals ``ok_value`` for status
+    columns such as 'ok'). The single write is partitioned by a
+    ``quarantined`` flag, so the validation runs once and each side lands in
+    its own folder: ``<root>/quarantined=false`` holds the clean rows (without
+    the reason) and ``<root>/quarantined=true`` the bad rows with their reason.
     """
-    staged = f"{quarantine_path.rstrip('/')}_staged"
-    tagged.withColumn("_reason", F.coalesce(F.col(reason), F.lit("ok"))).write.mode("overwrite") \
-        .partitionBy("_reason").format(fmt).save(staged)
-    spark = tagged.sparkSession
-    stored = spark.read.format(fmt).load(staged)
-    stored.where(F.col("_reason") == "ok").drop("_reason", reason).write.mode("overwrite").format(fmt).save(clean_path)
-    stored.where(F.col("_reason") != "ok").drop("_reason").write.mode("overwrite").format(fmt).save(quarantine_path)
+    bad = F.col(reason).isNotNull() if ok_value is None else ~F.col(reason).eqNullSafe(F.lit(ok_value))
+    tagged.withColumn("quarantined", bad).write.mode("overwrite").partitionBy("quarantined").format(fmt).save(root)
+    return f"{root.rstrip('/')}/quarantined=false", f"{root.rstrip('/')}/quarantined=true"
+
+
+def read_clean(spark, clean_path: str, reason: str = "reason", fmt: str = "parquet") -> DataFrame:
+    return spark.read.format(fmt).load(clean_path).drop(reason)
 
 
 def duplicate_event_rows(events: DataFrame) -> DataFrame:

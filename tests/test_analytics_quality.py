@@ -109,3 +109,17 @@ def test_reachability_cycle_and_self_leg(spark):
     got = {(r.from_city, r.to_city): r.hops for r in graph.city_reachability(spark, legs).collect()}
     assert got[("a", "c")] == 2 and got[("a", "a")] == 3 and got[("d", "d")] == 1
     assert ("d", "a") not in got
+
+
+def test_split_quarantine_one_pass(spark, tmp, small):
+    tagged = table_jobs.timesheet_quarantine(spark, small)
+    clean, bad = quality.split_quarantine(tagged, f"{tmp}/ts")
+    n_ok = tagged.where("reason is null").count()
+    assert quality.read_clean(spark, clean).count() == n_ok
+    assert "reason" not in quality.read_clean(spark, clean).columns
+    quarantined = spark.read.parquet(bad)
+    assert quarantined.count() == tagged.count() - n_ok
+    assert quarantined.where("reason is null").count() == 0
+    feed = table_jobs.feed_parse_typed(spark, small)
+    clean, bad = quality.split_quarantine(feed, f"{tmp}/feed", reason="status", ok_value="ok")
+    assert spark.read.parquet(bad).where("status = 'ok'").count() == 0
