@@ -56,6 +56,49 @@ def route_endpoints(events: DataFrame) -> DataFrame:
                          route_destination("routeName").alias("destination"))
 
 
+def route_name_variants(events: DataFrame) -> DataFrame:
+    """Per normalised route (origin, destination): distinct raw spellings and their events.
+
+    Drives clean-up of route names typed in varied case and spacing: one row per
+    route with ``variants`` (distinct raw routeName texts), ``events`` (distinct
+    eventId) and ``rows``. Routes without ' to ' and null routes are left out.
+    """
+    named = (events.where(F.col("routeName").isNotNull())
+             .select(route_origin("routeName").alias("origin"), route_destination("routeName").alias("destination"),
+                     "routeName", "eventId")
+             .where(F.col("origin").isNotNull()))
+    per_name = named.groupBy("origin", "destination", "routeName").agg(
+        F.count(F.lit(1)).alias("rows"))
+    spelled = per_name.groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("rows").alias("rows"))
+    events_per_route = (named.select("origin", "destination", "eventId").distinct()
+                        .groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("events")))
+    return spelled.join(events_per_route, ["origin", "destination"]).select(
+        "origin", "destination", "variants", "events", "rows")
+
+
+def normalize_event_type(c) -> "Column":
+    """Event type with case and spacing folded: trimmed, white space collapsed, lower-cased."""
+    from roadlake.functions.routes import normalize_city
+
+    return normalize_city(c)
+
+
+def driver_event_type_mix(events: DataFrame) -> DataFrame:
+    """Per driver and normalised event type: distinct events and their share of the driver's events.
+
+    Event types typed in varied case and spacing ('Lane Departure', 'lane  departure')
+    count as one type. Null types form their own group.
+    """
+    typed = (events.select("driverId", normalize_event_type(F.col("eventType")).alias("event_type"), "eventId")
+             .distinct())
+    counts = typed.groupBy("driverId", "event_type").agg(F.count(F.lit(1)).alias("events"))
+    per_driver = typed.select("driverId", "eventId").distinct().groupBy("driverId").agg(
+        F.count(F.lit(1)).alias("driver_events"))
+    return counts.join(per_driver, "driverId").select(
+        "driverId", "event_type", "events", (F.col("events") / F.col("driver_events")).alias("share"))
+
+
 def city_event_report(events: DataFrame, city: str = "Los Angeles") -> DataFrame:
     """Events whose route starts or ends exactly in ``city`` (not a neighbouring city)."""
     target = normalize_city_py(city)
@@ -193,3 +236,23 @@ SELECT driverId, eventId, eventTime,
        CAST(epoch_us(eventTime) - lag(epoch_us(eventTime)) OVER (PARTITION BY driverId ORDER BY eventTime, eventId) AS DOUBLE) / 1e6 AS gap_seconds
 FROM e
 """
+
+ROUTE_NAME_VARIANTS_SQL = r"""
+WITH p AS (SELECT routeName, eventId, strpos(lower(routeName), ' to ') AS pos FROM driving_events
+           WHERE routeName IS NOT NULL),
+     n AS (SELECT routeName, eventId,
+             lower(trim(regexp_replace(substr(routeName, 1, pos - 1), '\s+', ' ', 'g'))) AS origin,
+             lower(trim(regexp_replace(substr(routeName, pos + 4), '\s+', ' ', 'g'))) AS destination
+           FROM p WHERE pos > 0)
+SELECT origin, destination, count(DISTINCT routeName) AS variants, count(DISTINCT eventId) AS events,
+       count(*) AS rows
+FROM n GROUP BY origin, destination
+"""
+
+DRIVER_EVENT_TYPE_MIX_SQL = r"""
+WITH t AS (SELECT DISTINCT driverId, lower(trim(regexp_replace(eventType, '\s+', ' ', 'g'))) AS event_type, eventId
+           FROM driving_events),
+     c AS (SELECT driverId, event_type, count(*) AS events FROM t GROUP BY driverId, event_type),
+     d AS (SELECT driverId, count(DISTINCT eventId) AS n FROM t GROUP BY driverId)
+SELECT c.driverId, c.event_type, c.events, c.events / d.n AS share FROM c JOIN d USING (driverId)
+"""

@@ -120,6 +120,13 @@ def correct_route(spark: SparkSession, table: keyed.KeyedTable, key: str = "78|1
     return keyed.update_key(spark, table, key, "routeName", lambda c: replace_value(c, old, new))
 
 
+def keyed_compact(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
+    """All deliveries applied, then folded into one snapshot delivery; the current rows."""
+    table = _loaded_table(spark, folder, warehouse_dir=warehouse_dir)
+    keyed.compact(spark, table)
+    return keyed.scan(spark, table)
+
+
 def keyed_update(spark: SparkSession, folder: str, key: str = "78|1", warehouse_dir: str | None = None) -> DataFrame:
     """First delivery and batch 1 loaded, then the route of ``key`` corrected; key and route of every key."""
     table = _loaded_table(spark, folder, through=1, warehouse_dir=warehouse_dir)
@@ -167,6 +174,7 @@ _ALL_COLUMNS = ("rowkeyid, eventId, driverId, driverName, eventTime, eventType,
 
 KEYED_SCAN_SQL = _current_rows_sql() + f"\nSELECT {_ALL_COLUMNS} FROM current"
 KEYED_BATCHES_APPLY_SQL = KEYED_SCAN_SQL
+KEYED_COMPACT_SQL = KEYED_SCAN_SQL
 KEYED_SCAN_AS_OF_SQL = _current_rows_sql(6) + f"\nSELECT {_ALL_COLUMNS} FROM current"
 KEYED_LOOKUP_SQL = _current_rows_sql() + f"\nSELECT {_ALL_COLUMNS} FROM current WHERE rowkeyid = '78|1'"
 KEYED_COLUMN_MAPPING_SQL = _current_rows_sql(0) + f"\nSELECT {_ALL_COLUMNS} FROM current"

@@ -102,6 +102,14 @@ def city_event_report(spark: SparkSession, folder: str, city: str = "Los Angeles
     return analytics.city_event_report(_t(spark, folder, "driving_events"), city)
 
 
+def route_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.route_name_variants(_t(spark, folder, "driving_events"))
+
+
+def driver_event_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.driver_event_type_mix(_t(spark, folder, "driving_events"))
+
+
 def route_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.route_event_counts(_t(spark, folder, "driving_events"))
 

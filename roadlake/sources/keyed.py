@@ -252,3 +252,26 @@ def changed_cells(spark: SparkSession, table: KeyedTable, first_batch: int = 1)
     cells = with_prev.select(table.key, "batch", F.explode(F.array(*parts)).alias("cell"))
     return (cells.where(F.col("cell.changed"))
             .select(table.key, F.col("batch").cast("int"), "cell.column_name", "cell.old_value", "cell.new_value"))
+
+
+def compact(spark: SparkSession, table: KeyedTable, through: int | None = None) -> int:
+    """Fold deliveries up to ``through`` (default: the latest) into one snapshot delivery.
+
+    The current rows as of ``through`` are checkpointed (the write must not read
+    the table it overwrites), written as delivery ``through`` and the older
+    delivery partitions are dropped. Scans return the same rows afterwards and
+    read one row per key for the compacted span; the cell history of the folded
+    deliveries is given up. Running it again is a no-op. Returns the snapshot's
+    delivery number.
+    """
+    done = deliveries(spark, table)
+    if not done:
+        raise ValueError(f"{table.name} has no deliveries")
+    upto = done[-1] if through is None else int(through)
+    ensure_checkpoint_dir(spark)
+    snapshot = scan(spark, table, as_of=upto).checkpoint(eager=True)
+    upsert(spark, table, snapshot, upto)
+    for b in done:
+        if b < upto:
+            spark.sql(f"ALTER TABLE {table.name} DROP IF EXISTS PARTITION ({BATCH} = {b})")
+    return upto

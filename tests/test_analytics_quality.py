@@ -17,6 +17,8 @@ SQL_CASES = {
     "route_endpoints": analytics.ROUTE_ENDPOINTS_SQL,
     "city_event_report": analytics.CITY_EVENT_REPORT_SQL,
     "route_event_counts": analytics.ROUTE_EVENT_COUNTS_SQL,
+    "route_name_variants": analytics.ROUTE_NAME_VARIANTS_SQL,
+    "driver_event_type_mix": analytics.DRIVER_EVENT_TYPE_MIX_SQL,
     "latest_event_per_driver": analytics.LATEST_EVENT_PER_DRIVER_SQL,
     "top_drivers_by_miles": analytics.TOP_DRIVERS_BY_MILES_SQL,
     "drivers_without_timesheet": analytics.DRIVERS_WITHOUT_TIMESHEET_SQL,

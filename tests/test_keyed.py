@@ -117,3 +117,15 @@ def test_as_of_and_changed_cells(spark, table):
     assert ("1|1", 2, "routeName") not in changes
     assert changes[("1|2", 1, "driverName")] == (None, "b")
     assert ("1|1", 1, "driverName") not in changes
+
+
+def test_compact_keeps_rows_and_drops_old_deliveries(spark, table):
+    keyed.create_keyed_table(spark, table)
+    keyed.upsert(spark, table, prepare_delivery(rows(spark, [(1, 1, "a", "r1"), (2, 1, "b", "r9")])), 0)
+    keyed.upsert(spark, table, prepare_delivery(rows(spark, [(1, 1, None, "r2")])), 1)
+    before = sorted(map(tuple, keyed.scan(spark, table).collect()))
+    assert keyed.compact(spark, table) == 1
+    assert keyed.deliveries(spark, table) == [1]
+    assert sorted(map(tuple, keyed.scan(spark, table).collect())) == before
+    keyed.compact(spark, table)
+    assert sorted(map(tuple, keyed.scan(spark, table).collect())) == before
