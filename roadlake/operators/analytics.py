@@ -149,7 +149,7 @@ def drivers_without_timesheet(drivers: DataFrame, timesheet: DataFrame) -> DataF
     return listed.join(logged, "driverId", "left_anti")
 
 
-def driver_event_gaps(events: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def driver_event_gaps(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Seconds between each driver's consecutive events, ordered by (eventTime, eventId).
 
     Events are first made distinct by eventId (a deterministic aggregate, so the

@@ -147,10 +147,9 @@ def _checked_delivery(table: KeyedTable, df: DataFrame) -> DataFrame:
     """
     stored = to_stored(table, df)
     cells = F.struct(*[c.ref for c in table.columns])
-    # Hash partitioning by the key into the bucket count puts each bucket in one
-    # task, so a delivery writes one file per bucket; the aggregation reuses it.
-    per_key = (stored.repartition(table.buckets, table.key)
-               .groupBy(table.key).agg(F.min(cells).alias("lo"), F.max(cells).alias("hi")))
+    # The aggregation combines repeated rows map-side, so even a huge group of
+    # copies shrinks before the shuffle.
+    per_key = stored.groupBy(table.key).agg(F.min(cells).alias("lo"), F.max(cells).alias("hi"))
     key = F.col(table.key)
     guarded_key = (
         F.when(key.isNull(), F.raise_error(F.lit(f"null {table.key} in delivery")))
@@ -158,8 +157,12 @@ def _checked_delivery(table: KeyedTable, df: DataFrame) -> DataFrame:
               F.raise_error(F.concat(F.lit(f"differing rows for one {table.key} in delivery: "), key)))
         .otherwise(key)
     )
-    return per_key.select(guarded_key.alias(table.key),
-                          *[F.col(f"lo.`{c.stored}`").alias(c.stored) for c in table.columns])
+    checked = per_key.select(guarded_key.alias(table.key),
+                             *[F.col(f"lo.`{c.stored}`").alias(c.stored) for c in table.columns])
+    # Hash partitioning the de-duplicated rows by the key into the bucket count puts
+    # each bucket in one task (bucket ids use the same hash), so a delivery writes
+    # one file per bucket.
+    return checked.repartition(table.buckets, table.key)
 
 
 def upsert(spark: SparkSession, table: KeyedTable, df: DataFrame, batch: int) -> None:

@@ -27,10 +27,15 @@ def event_messages(rows: DataFrame, fields=PAYLOAD_FIELDS) -> DataFrame:
 
 
 def start_publisher(spark: SparkSession, watch_folder: str, topic: Topic, checkpoint: str,
-                    trigger: dict | None = None, fields=PAYLOAD_FIELDS) -> StreamingQuery:
-    """Publish every well-formed line of the arriving CSV files as a message on ``topic``."""
+                    trigger: dict | None = None, fields=PAYLOAD_FIELDS,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Publish every well-formed line of the arriving CSV files as a message on ``topic``.
+
+    ``max_files_per_trigger`` bounds a micro-batch when a large backlog of files
+    is waiting, so the first batch after a long stop stays a normal size.
+    """
     check_separate_paths(watch_folder, checkpoint, topic.path)
-    rows = event_csv_stream(spark, watch_folder, drop_malformed=True)
+    rows = event_csv_stream(spark, watch_folder, drop_malformed=True, max_files_per_trigger=max_files_per_trigger)
     return topic.write_stream(event_messages(rows, fields), checkpoint, trigger)
 
 
