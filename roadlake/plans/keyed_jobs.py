@@ -24,11 +24,12 @@ from roadlake.session import new_work_dir
 EVENT_FIELDS = [n for n, _ in keyed.EVENT_COLUMN_TYPES]
 
 
-def prepare_delivery(rows: DataFrame) -> DataFrame:
+def prepare_delivery(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Event rows as the keyed table stores them: key column added, event time as UTC text."""
     return rows.select(
         composite_key("driverId", "eventId").alias(ROW_KEY),
         *[utc_text(c).alias(c) if c == "eventTime" else F.col(c) for c in EVENT_FIELDS],
+        *keep,
     )
 
 
@@ -58,17 +59,28 @@ def apply_deliveries(spark: SparkSession, table: keyed.KeyedTable, events: DataF
         keyed.upsert(spark, table, prepare_delivery(updates.where(F.col("batch") == b)), b)
 
 
+def backfill_deliveries(spark: SparkSession, table: keyed.KeyedTable, events: DataFrame,
+                        updates: DataFrame, through: int | None = None) -> None:
+    """Create the table if absent and write delivery 0 and every update batch (up to
+    ``through``) in one job, each batch as its own delivery partition."""
+    keyed.create_keyed_table(spark, table)
+    later = updates if through is None else updates.where(F.col("batch") <= through)
+    first = prepare_delivery(events).withColumn("batch", F.lit(0))
+    rest = prepare_delivery(later, keep=("batch",))
+    keyed.upsert_many(spark, table, first.unionByName(rest))
+
+
 def _loaded_table(spark: SparkSession, folder: str, through: int | None = None,
-                  warehouse_dir: str | None = None) -> keyed.KeyedTable:
+                  warehouse_dir: str | None = None, one_by_one: bool = False) -> keyed.KeyedTable:
     table = new_event_table(spark, warehouse_dir)
-    apply_deliveries(spark, table, read_table(spark, folder, "driving_events"),
-                     read_table(spark, folder, "event_updates"), through)
+    load = apply_deliveries if one_by_one else backfill_deliveries
+    load(spark, table, read_table(spark, folder, "driving_events"), read_table(spark, folder, "event_updates"), through)
     return table
 
 
 def keyed_batches_apply(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
-    """All deliveries applied in order; the table's current rows."""
-    return keyed.scan(spark, _loaded_table(spark, folder, warehouse_dir=warehouse_dir))
+    """All deliveries applied in order, each as its own upsert; the table's current rows."""
+    return keyed.scan(spark, _loaded_table(spark, folder, warehouse_dir=warehouse_dir, one_by_one=True))
 
 
 def keyed_scan(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -138,7 +150,7 @@ def keyed_events_job(spark: SparkSession, folder: str, city: str = "Los Angeles"
                      key: str = "78|1", warehouse_dir: str | None = None) -> DataFrame:
     """Create the table, load delivery 0 and batch 1, correct key 78|1's route, then list
     driver name, event type and event time of every key whose route mentions ``city``."""
-    table = _loaded_table(spark, folder, through=1, warehouse_dir=warehouse_dir)
+    table = _loaded_table(spark, folder, through=1, warehouse_dir=warehouse_dir, one_by_one=True)
     correct_route(spark, table, key)
     current = keyed.scan(spark, table)
     return current.where(contains_ignore_case("routeName", city)).select("driverName", "eventType", "eventTime")

@@ -128,7 +128,7 @@ def create_keyed_table(spark: SparkSession, table: KeyedTable) -> bool:
     return True
 
 
-def to_stored(table: KeyedTable, df: DataFrame) -> DataFrame:
+def to_stored(table: KeyedTable, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Map a frame's columns onto the stored layout; columns it lacks become null cells."""
     if table.key not in df.columns:
         raise ValueError(f"delivery has no key column {table.key!r}; nothing written")
@@ -136,20 +136,24 @@ def to_stored(table: KeyedTable, df: DataFrame) -> DataFrame:
         (F.col(c.name).cast(c.type) if c.name in df.columns else F.lit(None).cast(c.type)).alias(c.stored)
         for c in table.columns
     ]
-    return df.select(F.col(table.key).cast("string").alias(table.key), *cells)
+    return df.select(F.col(table.key).cast("string").alias(table.key), *cells, *keep)
 
 
-def _checked_delivery(table: KeyedTable, df: DataFrame) -> DataFrame:
-    """One row per key; fails the write job on a null key or on differing rows for one key.
+def _checked_delivery(table: KeyedTable, df: DataFrame, by_batch: bool = False) -> DataFrame:
+    """One row per key (and delivery); fails the write job on a null key or on differing
+    rows for one key within a delivery.
 
     Repeated identical rows collapse to one. The checks run inside the same
     distributed aggregation that de-duplicates, so nothing is collected.
     """
-    stored = to_stored(table, df)
+    stored = to_stored(table, df, keep=(BATCH,) if by_batch else ())
+    if by_batch:
+        stored = stored.withColumn(BATCH, F.col(BATCH).cast("int"))
     cells = F.struct(*[c.ref for c in table.columns])
     # The aggregation combines repeated rows map-side, so even a huge group of
     # copies shrinks before the shuffle.
-    per_key = stored.groupBy(table.key).agg(F.min(cells).alias("lo"), F.max(cells).alias("hi"))
+    keys = [table.key, BATCH] if by_batch else [table.key]
+    per_key = stored.groupBy(*keys).agg(F.min(cells).alias("lo"), F.max(cells).alias("hi"))
     key = F.col(table.key)
     guarded_key = (
         F.when(key.isNull(), F.raise_error(F.lit(f"null {table.key} in delivery")))
@@ -158,7 +162,8 @@ def _checked_delivery(table: KeyedTable, df: DataFrame) -> DataFrame:
         .otherwise(key)
     )
     checked = per_key.select(guarded_key.alias(table.key),
-                             *[F.col(f"lo.`{c.stored}`").alias(c.stored) for c in table.columns])
+                             *[F.col(f"lo.`{c.stored}`").alias(c.stored) for c in table.columns],
+                             *([BATCH] if by_batch else []))
     # Hash partitioning the de-duplicated rows by the key into the bucket count puts
     # each bucket in one task (bucket ids use the same hash), so a delivery writes
     # one file per bucket.
@@ -180,6 +185,20 @@ def upsert(spark: SparkSession, table: KeyedTable, df: DataFrame, batch: int) ->
         spark.catalog.dropTempView(view)
 
 
+def upsert_many(spark: SparkSession, table: KeyedTable, df: DataFrame, batch_column: str = BATCH) -> None:
+    """Write several deliveries in one job; each value of ``batch_column`` is its own delivery.
+
+    The result equals upserting each delivery in turn: every delivery still
+    lands in its own partition (replacing only that partition, so a retry is
+    idempotent), and the checks apply per key within each delivery. Use it to
+    backfill a table from stored deliveries.
+    """
+    rows = df.withColumnRenamed(batch_column, BATCH) if batch_column != BATCH else df
+    checked = _checked_delivery(table, rows, by_batch=True)
+    ordered = checked.select(table.key, *[c.stored for c in table.columns], BATCH)
+    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(table.name, overwrite=True)
+
+
 def deliveries(spark: SparkSession, table: KeyedTable) -> list[int]:
     """Delivery numbers written so far, from the catalog's partition list."""
     parts = spark.sql(f"SHOW PARTITIONS {table.name}").collect()

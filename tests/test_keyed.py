@@ -129,3 +129,20 @@ def test_compact_keeps_rows_and_drops_old_deliveries(spark, table):
     assert sorted(map(tuple, keyed.scan(spark, table).collect())) == before
     keyed.compact(spark, table)
     assert sorted(map(tuple, keyed.scan(spark, table).collect())) == before
+
+
+def test_bulk_deliveries_equal_one_by_one(spark, tmp):
+    data = rows(spark, [(1, 1, "a", "r1"), (2, 1, "b", None), (1, 1, "a", "r1")])
+    later = rows(spark, [(1, 1, None, "r2"), (3, 1, "c", "r3")])
+    one = new_event_table(spark, f"{tmp}/one", buckets=2)
+    keyed.create_keyed_table(spark, one)
+    keyed.upsert(spark, one, prepare_delivery(data), 0)
+    keyed.upsert(spark, one, prepare_delivery(later), 1)
+    bulk = new_event_table(spark, f"{tmp}/bulk", buckets=2)
+    keyed.create_keyed_table(spark, bulk)
+    both = prepare_delivery(data).withColumn("batch", F.lit(0)).unionByName(
+        prepare_delivery(later).withColumn("batch", F.lit(1)))
+    keyed.upsert_many(spark, bulk, both)
+    keyed.upsert_many(spark, bulk, both)
+    assert keyed.deliveries(spark, bulk) == [0, 1]
+    assert sorted(map(tuple, keyed.scan(spark, bulk).collect())) == sorted(map(tuple, keyed.scan(spark, one).collect()))
