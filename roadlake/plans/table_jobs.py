@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.functions import columns as C
-from roadlake.operators import analytics, quality, reports
+from roadlake.operators import analytics, approx, feed, graph, models, quality, reports
+from roadlake.sources.csv_folder import check_unique_table_names, with_dataset_names
 from roadlake.sources.tables import read_table
 
 
@@ -20,135 +21,165 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # Driver reports -----------------------------------------------------------
 
 def driver_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours and miles logged per driver (driverId, name) over the driver-timesheet join."""
     return reports.driver_totals(_t(spark, folder, "drivers"), _t(spark, folder, "timesheet"))
 
 
 def driver_totals_by_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """The report grouped by driver, name and both measures, so each sum is a value times its repeats."""
     return reports.driver_totals_by_measure(_t(spark, folder, "drivers"), _t(spark, folder, "timesheet"))
 
 
 def join_driver_timesheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Every driver row paired with each timesheet row of the same driverId."""
     return reports.join_driver_timesheet(_t(spark, folder, "drivers"), _t(spark, folder, "timesheet"))
 
 
 def project_qualified(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver id, name, hours and miles of the driver-timesheet join, picked through side aliases."""
     return reports.project_qualified(_t(spark, folder, "drivers"), _t(spark, folder, "timesheet"))
 
 
 # Event reports and transforms -------------------------------------------
 
 def route_report(spark: SparkSession, folder: str, city: str = "Los Angeles") -> DataFrame:
+    """Events whose route name contains ``city`` ignoring case (origin-or-destination search)."""
     return reports.route_report(_t(spark, folder, "driving_events"), city)
 
 
 def project_event_report(spark: SparkSession, folder: str, city: str = "Los Angeles") -> DataFrame:
+    """Driver name, event type and UTC event-time text of events whose route mentions ``city``."""
     return reports.project_event_report(_t(spark, folder, "driving_events"), city)
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 events with the smallest eventId: a checkable console preview."""
     return reports.preview(_t(spark, folder, "driving_events"))
 
 
 def composite_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event's row key: driverId and eventId in decimal joined by '|'."""
     e = _t(spark, folder, "driving_events")
     return e.select("eventId", "driverId", C.composite_key("driverId", "eventId").alias(C.ROW_KEY))
 
 
 def timestamp_to_string(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event's time as UTC text, as the keyed table stores it."""
     e = _t(spark, folder, "driving_events")
     return C.timestamp_to_text(e.select("eventId", "eventTime"), "eventTime")
 
 
 def replace_value(spark: SparkSession, folder: str, old: str = "Santa Clara to San Diego",
                   new: str = "Los Angeles to Santa Clara") -> DataFrame:
+    """Route names equal to ``old`` (any case) replaced by ``new``; other values kept."""
     e = _t(spark, folder, "driving_events")
     return e.select("eventId", C.replace_value("routeName", old, new).alias("routeName"))
 
 
 def replace_value_or_null(spark: SparkSession, folder: str, old: str = "Santa Clara to San Diego",
                           new: str = "Los Angeles to Santa Clara") -> DataFrame:
+    """Route names equal to ``old`` (any case) replaced by ``new``; every other value nulled."""
     e = _t(spark, folder, "driving_events")
     return e.select("eventId", C.replace_value("routeName", old, new, keep_others=False).alias("routeName"))
 
 
 def json_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event's eventId and driverId packed into the JSON message text of the event stream."""
     e = _t(spark, folder, "driving_events")
     return e.select(C.json_payload(["eventId", "driverId"]).alias("value"))
 
 
 def payload_to_string(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic record's value decoded as UTF-8 text, unparsed."""
     return _t(spark, folder, "topic_records").select(C.payload_text("value").alias("value"))
 
 
 # Analytics ------------------------------------------------------------------
 
 def driver_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours, miles and timesheet rows per (driverId, week)."""
     return analytics.driver_weekly_totals(_t(spark, folder, "timesheet"))
 
 
 def driver_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct dangerous events per (driverId, eventType)."""
     return analytics.driver_event_counts(_t(spark, folder, "driving_events"))
 
 
 def events_per_1000_miles(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct events per thousand miles logged, per driver."""
     return analytics.events_per_1000_miles(_t(spark, folder, "driving_events"), _t(spark, folder, "timesheet"))
 
 
 def route_endpoints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct route name split into normalised origin and destination cities."""
     return analytics.route_endpoints(_t(spark, folder, "driving_events"))
 
 
 def city_event_report(spark: SparkSession, folder: str, city: str = "Los Angeles") -> DataFrame:
+    """Events whose route starts or ends exactly in ``city`` (neighbouring cities excluded)."""
     return analytics.city_event_report(_t(spark, folder, "driving_events"), city)
 
 
 def route_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw route-name spellings, events and rows per normalised route."""
     return analytics.route_name_variants(_t(spark, folder, "driving_events"))
 
 
 def driver_event_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver and case-folded event type, distinct events and their share."""
     return analytics.driver_event_type_mix(_t(spark, folder, "driving_events"))
 
 
 def route_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct events and drivers per route id."""
     return analytics.route_event_counts(_t(spark, folder, "driving_events"))
 
 
 def latest_event_per_driver(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's most recent event (ties by the greatest eventId)."""
     return analytics.latest_event_per_driver(_t(spark, folder, "driving_events"))
 
 
 def top_drivers_by_miles(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` drivers with the most miles logged, ranked, with their names."""
     return analytics.top_drivers_by_miles(_t(spark, folder, "drivers"), _t(spark, folder, "timesheet"), k)
 
 
 def drivers_without_timesheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed drivers without any timesheet row."""
     return analytics.drivers_without_timesheet(_t(spark, folder, "drivers"), _t(spark, folder, "timesheet"))
 
 
 def driver_event_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds between each driver's consecutive events."""
     return analytics.driver_event_gaps(_t(spark, folder, "driving_events"))
 
 
 # Quality ---------------------------------------------------------------------
 
 def timesheet_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every timesheet row with the first validation rule it breaks (null when valid)."""
     return quality.timesheet_quarantine(_t(spark, folder, "timesheet"), _t(spark, folder, "drivers"))
 
 
 def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event row with the first validation rule it breaks (null when valid)."""
     return quality.event_quarantine(_t(spark, folder, "driving_events"), _t(spark, folder, "drivers"))
 
 
 def duplicate_event_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Event ids delivered in more than one row of the first delivery, with copy counts."""
     return quality.duplicate_event_rows(_t(spark, folder, "driving_events"))
 
 
 def driver_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per driver id."""
     return quality.driver_dedup(_t(spark, folder, "drivers"))
 
 
 def orphan_timesheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Timesheet rows naming a driver id missing from the driver list."""
     return quality.orphan_timesheet_rows(_t(spark, folder, "timesheet"), _t(spark, folder, "drivers"))
 
 
@@ -188,8 +219,6 @@ FROM driving_events
 
 def dataset_name(spark: SparkSession, folder: str) -> DataFrame:
     """Dataset and table names of each distinct arriving file name; a table-name clash fails."""
-    from roadlake.sources.csv_folder import check_unique_table_names, with_dataset_names
-
     files = _t(spark, folder, "event_feed").select("file_name").distinct()
     return check_unique_table_names(with_dataset_names(files)).select("file_name", "dataset_name", "table_name")
 
@@ -206,23 +235,17 @@ SELECT file_name, dataset_name, regexp_replace(dataset_name, '[^A-Za-z0-9_]', '_
 
 def feed_parse_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line of the arriving event files, typed, with a parse status."""
-    from roadlake.operators.feed import parse_feed_lines
-
-    return parse_feed_lines(_t(spark, folder, "event_feed"))
+    return feed.parse_feed_lines(_t(spark, folder, "event_feed"))
 
 
 def message_payload_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic record's payload parsed into typed ids, with a status."""
-    from roadlake.operators.feed import parse_payloads
-
-    return parse_payloads(_t(spark, folder, "topic_records"))
+    return feed.parse_payloads(_t(spark, folder, "topic_records"))
 
 
 def feed_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving files that repeat an earlier file's content under a new name."""
-    from roadlake.operators.feed import redelivered_files
-
-    return redelivered_files(_t(spark, folder, "event_feed"))
+    return feed.redelivered_files(_t(spark, folder, "event_feed"))
 
 
 FEED_REDELIVERED_FILES_SQL = """
@@ -238,48 +261,41 @@ SELECT c.file_name, f.first AS copy_of FROM c JOIN f USING (content, n) WHERE c.
 # Estimates, graphs and models ----------------------------------------------
 
 def approx_distinct_drivers_per_route(spark: SparkSession, folder: str) -> DataFrame:
-    from roadlake.operators.approx import approx_distinct_drivers_per_route as run
-
-    return run(_t(spark, folder, "driving_events"))
+    """HyperLogLog estimate of distinct drivers per route."""
+    return approx.approx_distinct_drivers_per_route(_t(spark, folder, "driving_events"))
 
 
 def approx_weekly_miles_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    from roadlake.operators.approx import approx_weekly_miles_quantiles as run
-
-    return run(_t(spark, folder, "timesheet"))
+    """Median and 90th percentile of miles per driver-week, per week, from quantile sketches."""
+    return approx.approx_weekly_miles_quantiles(_t(spark, folder, "timesheet"))
 
 
 def approx_heavy_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    from roadlake.operators.approx import approx_heavy_drivers as run
-
-    return run(_t(spark, folder, "topic_records"))
+    """Drivers sending at least 1% of all parsed topic messages, with their counts."""
+    return approx.approx_heavy_drivers(_t(spark, folder, "topic_records"))
 
 
 def sampled_events_per_type(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    from roadlake.operators.approx import sampled_events_per_type as run
-
-    return run(_t(spark, folder, "driving_events"), fraction, seed)
+    """A reproducible Bernoulli sample of events (``fraction`` of each event type)."""
+    return approx.sampled_events_per_type(_t(spark, folder, "driving_events"), fraction, seed)
 
 
 def city_reachability(spark: SparkSession, folder: str) -> DataFrame:
-    from roadlake.operators.graph import city_reachability as run, route_legs
-
-    return run(spark, route_legs(_t(spark, folder, "driving_events"), _t(spark, folder, "event_updates")))
+    """Cities reachable from each city over the routes driven, with the fewest legs."""
+    legs = graph.route_legs(_t(spark, folder, "driving_events"), _t(spark, folder, "event_updates"))
+    return graph.city_reachability(spark, legs)
 
 
 def truck_sharing_groups(spark: SparkSession, folder: str) -> DataFrame:
-    from roadlake.operators.graph import truck_sharing_groups as run
-
-    return run(spark, _t(spark, folder, "driving_events"))
+    """Each driver's group of drivers linked by sharing trucks (smallest driverId as group id)."""
+    return graph.truck_sharing_groups(spark, _t(spark, folder, "driving_events"))
 
 
 def event_hotspot_clusters(spark: SparkSession, folder: str, k: int = 12) -> DataFrame:
-    from roadlake.operators.models import event_hotspots
-
-    return event_hotspots(_t(spark, folder, "driving_events"), k=k)
+    """Event positions clustered into ``k`` hotspots with their size and spread."""
+    return models.event_hotspots(_t(spark, folder, "driving_events"), k=k)
 
 
 def driver_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    from roadlake.operators.models import driver_risk_scores
-
-    return driver_risk_scores(_t(spark, folder, "timesheet"), _t(spark, folder, "driving_events"))
+    """Per-driver risk of a dangerous event next week, from a model trained on past weeks."""
+    return models.driver_risk_scores(_t(spark, folder, "timesheet"), _t(spark, folder, "driving_events"))
