@@ -83,3 +83,16 @@ def test_parse_utc_time_forms(spark):
                                 ("N/A",)], "t string")
     got = [r.p for r in df.select(parse_utc_time(F.col("t")).alias("p")).collect()]
     assert got[0] == got[1] and got[0] is not None and got[2] is None and got[3] is None
+
+
+def test_week_number_uses_utc_days(spark):
+    from roadlake.operators.models import week_number
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        df = spark.sql("select timestamp'2026-01-11 23:30:00+00:00' t union all "
+                       "select timestamp'2026-01-12 00:00:00+00:00' union all select timestamp'2026-01-05 00:00:00+00:00'")
+        got = [r.w for r in df.select(week_number(F.col("t"), "2026-01-05").alias("w")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [1, 2, 1]
