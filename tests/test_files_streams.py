@@ -159,3 +159,14 @@ def test_dedup_and_running_totals(spark, tmp):
     assert got == [(0, 1), (0, 2), (0, 4), (1, 0)]
     run_until_caught_up(stateful.start_running_driver_totals(spark, topic, f"{tmp}/tot", f"{tmp}/ckpt-t"))
     assert [tuple(r) for r in stateful.running_driver_totals(spark, f"{tmp}/tot").collect()] == [(7, 3)]
+
+
+def test_external_table_drop_keeps_files(spark, tmp):
+    df = spark.createDataFrame([(1, 2), (1, 2)], "driverId bigint, week int")
+    warehouse.ensure_database(spark, "wh_ext_test", f"{tmp}/db")
+    assert warehouse.create_table_if_absent(spark, "wh_ext_test", "t", df, location=f"{tmp}/ext/t")
+    assert not warehouse.create_table_if_absent(spark, "wh_ext_test", "t", df, location=f"{tmp}/ext/t")
+    warehouse.append_to_table(df, "wh_ext_test", "t")
+    assert warehouse.scan_table(spark, "wh_ext_test", "t").count() == 2
+    spark.sql("DROP TABLE wh_ext_test.t")
+    assert spark.read.orc(f"{tmp}/ext/t").count() == 2
