@@ -170,3 +170,12 @@ def test_external_table_drop_keeps_files(spark, tmp):
     assert warehouse.scan_table(spark, "wh_ext_test", "t").count() == 2
     spark.sql("DROP TABLE wh_ext_test.t")
     assert spark.read.orc(f"{tmp}/ext/t").count() == 2
+
+
+def test_land_raw_handles_special_file_names(spark, tmp):
+    for name in ("sp ace", "per%cent", "pl+us", "ünï"):
+        write(f"{tmp}/land/{name}.csv", "a,b\n1,2\n")
+    write(f"{tmp}/land/bad x.csv", "a,b\n1\n")
+    status = {r.file_name: r.status for r in csv_folder.land_raw(spark, f"{tmp}/land", f"{tmp}/raw").collect()}
+    assert status == {"sp ace.csv": "ok", "per%cent.csv": "ok", "pl+us.csv": "ok", "ünï.csv": "ok",
+                      "bad x.csv": "failed"}
