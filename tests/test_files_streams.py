@@ -179,3 +179,25 @@ def test_land_raw_handles_special_file_names(spark, tmp):
     status = {r.file_name: r.status for r in csv_folder.land_raw(spark, f"{tmp}/land", f"{tmp}/raw").collect()}
     assert status == {"sp ace.csv": "ok", "per%cent.csv": "ok", "pl+us.csv": "ok", "ünï.csv": "ok",
                       "bad x.csv": "failed"}
+
+
+def test_line_numbers_across_file_splits(spark, tmp):
+    from pyspark.sql import functions as F
+
+    lines = [f"line {i}" + "x" * (i % 37) for i in range(1, 400)]
+    lines[10] = ""
+    write(f"{tmp}/big/a.txt", "\n".join(lines) + "\n")
+    write(f"{tmp}/big/b.txt", "one\ntwo\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        raw = spark.read.text(f"{tmp}/big").select(F.col("_metadata.file_name").alias("file_name"),
+                                                    F.col("_metadata.file_block_start").alias("_block"),
+                                                    F.col("value").alias("line"))
+        assert raw.select("_block").distinct().count() > 5
+        got = {(r.file_name, r.line_no): r.line for r in stateful.number_lines(raw).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {("a.txt", i + 1): text for i, text in enumerate(lines)}
+    want.update({("b.txt", 1): "one", ("b.txt", 2): "two"})
+    assert got == want
