@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,7 +60,6 @@ class KeyedTable:
     key: str = "rowkeyid"
     buckets: int = 64
     location: str | None = None
-    extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self) -> None:
         seen: dict[str, str] = {}
