@@ -6,6 +6,8 @@ Storage
     ``INSERT OVERWRITE ... PARTITION (batch = n)``, so a write costs only its
     own rows and re-running the same delivery number is an idempotent retry.
     Each stored column is named ``family:qualifier`` by the declared mapping.
+    Rows are sorted by key inside each bucket file, so Parquet row-group
+    statistics let a key lookup skip most of a large bucket file.
 
 Reads
     The current row of a key takes, per column, the value of the latest
@@ -122,7 +124,7 @@ def create_keyed_table(spark: SparkSession, table: KeyedTable) -> bool:
     where = f" LOCATION '{table.location}'" if table.location else ""
     spark.sql(
         f"CREATE TABLE {table.name} ({cols}, {BATCH} INT) USING PARQUET PARTITIONED BY ({BATCH}) "
-        f"CLUSTERED BY (`{table.key}`) INTO {table.buckets} BUCKETS{where}"
+        f"CLUSTERED BY (`{table.key}`) SORTED BY (`{table.key}`) INTO {table.buckets} BUCKETS{where}"
     )
     return True
 
