@@ -57,10 +57,13 @@ def truck_sharing_groups(spark: SparkSession, events: DataFrame) -> DataFrame:
 
     Min-label propagation on the driver-truck graph: each truck takes the
     smallest label of its drivers, each driver the smallest label of its
-    trucks, until no label changes. group_id is the smallest driverId of the
-    component. Only (driver, truck) pairs are shuffled, each once per round,
-    and per-truck minima combine map-side, so a truck shared by a huge number
-    of drivers is not a hot spot.
+    trucks, and then every driver also takes the label of the driver its label
+    names (a shortcut that lets labels jump along long chains, so the number of
+    rounds grows with the logarithm of a component's diameter rather than the
+    diameter). It stops when no label changes; group_id is the smallest
+    driverId of the component. Only (driver, truck) pairs and one label per
+    driver are shuffled each round, and per-truck minima combine map-side, so a
+    truck shared by a huge number of drivers is not a hot spot.
     """
     ensure_checkpoint_dir(spark)
     edges = events.select("driverId", "truckId").where(F.col("truckId").isNotNull()).distinct().checkpoint()
@@ -69,9 +72,13 @@ def truck_sharing_groups(spark: SparkSession, events: DataFrame) -> DataFrame:
     while True:
         truck_min = edges.join(labels, "driverId").groupBy("truckId").agg(F.min("label").alias("tl"))
         via_trucks = edges.join(truck_min, "truckId").groupBy("driverId").agg(F.min("tl").alias("nl"))
-        nxt = (labels.join(via_trucks, "driverId", "left")
-               .select("driverId", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       (F.coalesce("nl", "label") < F.col("label")).alias("moved"))
+        stepped = (labels.join(via_trucks, "driverId", "left")
+                   .select("driverId", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("nl", "label")).alias("label")))
+        label_of_label = stepped.select(F.col("driverId").alias("label"), F.col("label").alias("jump"))
+        nxt = (stepped.join(label_of_label, "label", "left")
+               .select("driverId", F.least("label", F.coalesce("jump", "label")).alias("label"), "old")
+               .withColumn("moved", F.col("label") < F.col("old"))
                .checkpoint())
         labels = nxt.select("driverId", "label")
         if nxt.where("moved").isEmpty():

@@ -125,3 +125,11 @@ def test_split_quarantine_one_pass(spark, tmp, small):
     feed = table_jobs.feed_parse_typed(spark, small)
     clean, bad = quality.split_quarantine(feed, f"{tmp}/feed", reason="status", ok_value="ok")
     assert spark.read.parquet(bad).where("status = 'ok'").count() == 0
+
+
+def test_truck_groups_long_chain(spark):
+    # Drivers 1..64 in a chain: driver i and i+1 share truck 1000+i.
+    rows = [(i, 1000 + i) for i in range(1, 64)] + [(i + 1, 1000 + i) for i in range(1, 64)] + [(99, 5)]
+    e = spark.createDataFrame(rows, "driverId bigint, truckId bigint")
+    got = dict(tuple(r) for r in graph.truck_sharing_groups(spark, e).collect())
+    assert got == {**{i: 1 for i in range(1, 65)}, 99: 99}
