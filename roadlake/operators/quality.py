@@ -39,11 +39,9 @@ def timesheet_quarantine(timesheet: DataFrame, drivers: DataFrame) -> DataFrame:
     return tagged.select("driverId", "week", "hours_logged", "miles_logged", reason.alias("reason"))
 
 
-def event_quarantine(events: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Every event row (eventId, driverId) with the first rule it breaks, or null when valid."""
-    e = events.select("eventId", "driverId", "eventTime", "latitudeColumn", "longitudeColumn",
-                      "routeId", "routeName")
-    tagged = e.join(_known_driver_ids(drivers), "driverId", "left")
+def tag_events(events: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Every event row, all columns, with the first rule it breaks as ``reason`` (null when valid)."""
+    tagged = events.join(_known_driver_ids(drivers), "driverId", "left")
     lat, lon = F.col("latitudeColumn"), F.col("longitudeColumn")
     reason = _first_reason([
         ("null_time", F.col("eventTime").isNull()),
@@ -52,7 +50,12 @@ def event_quarantine(events: DataFrame, drivers: DataFrame) -> DataFrame:
         ("null_route", F.col("routeId").isNull() | F.col("routeName").isNull()),
         ("unknown_driver", F.col("_known").isNull()),
     ])
-    return tagged.select("eventId", "driverId", reason.alias("reason"))
+    return tagged.select(*events.columns, reason.alias("reason"))
+
+
+def event_quarantine(events: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Every event row (eventId, driverId) with the first rule it breaks, or null when valid."""
+    return tag_events(events, drivers).select("eventId", "driverId", "reason")
 
 
 def split_quarantine(tagged: DataFrame, root: str, reason: str = "reason", ok_value: str | None = None,
@@ -74,6 +77,12 @@ def read_clean(spark, clean_path: str, reason: str = "reason", fmt: str = "parqu
     return spark.read.format(fmt).load(clean_path).drop(reason)
 
 
+def read_both(spark, root: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Clean and quarantined rows of a split written by :func:`split_quarantine`, together."""
+    flagged = schema.add("quarantined", "boolean")
+    return spark.read.format(fmt).schema(flagged).load(root).drop("quarantined")
+
+
 def duplicate_event_rows(events: DataFrame) -> DataFrame:
     """Event ids delivered in more than one row, with their copy counts."""
     return (events.groupBy("eventId").agg(F.count(F.lit(1)).alias("copies"))

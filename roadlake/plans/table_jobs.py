@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlake.functions import columns as C
 from roadlake.operators import analytics, approx, feed, graph, models, quality, reports
 from roadlake.sources.csv_folder import check_unique_table_names, with_dataset_names
+from roadlake.session import new_work_dir
 from roadlake.sources.tables import read_table
 
 
@@ -158,14 +159,28 @@ def driver_event_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 # Quality ---------------------------------------------------------------------
 
-def timesheet_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every timesheet row with the first validation rule it breaks (null when valid)."""
-    return quality.timesheet_quarantine(_t(spark, folder, "timesheet"), _t(spark, folder, "drivers"))
+def _split_and_read(spark: SparkSession, tagged: DataFrame, label: str, quarantine_dir: str | None,
+                    reason: str = "reason", ok_value: str | None = None) -> DataFrame:
+    """Write valid rows to the clean table and bad rows to the quarantine (one pass), then
+    return all rows read back from both."""
+    root = quarantine_dir or new_work_dir(spark, label)
+    quality.split_quarantine(tagged, root, reason=reason, ok_value=ok_value)
+    return quality.read_both(spark, root, tagged.schema)
 
 
-def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every event row with the first validation rule it breaks (null when valid)."""
-    return quality.event_quarantine(_t(spark, folder, "driving_events"), _t(spark, folder, "drivers"))
+def timesheet_quarantine(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every timesheet row with the first validation rule it breaks (null when valid); valid rows
+    land in ``<quarantine_dir>/quarantined=false``, bad rows with their reason in ``quarantined=true``."""
+    tagged = quality.timesheet_quarantine(_t(spark, folder, "timesheet"), _t(spark, folder, "drivers"))
+    return _split_and_read(spark, tagged, "timesheet-quarantine", quarantine_dir)
+
+
+def event_quarantine(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every event row's id, driver and first broken validation rule (null when valid); full valid
+    rows are passed on to the clean table, bad rows go to the quarantine with their reason."""
+    tagged = quality.tag_events(_t(spark, folder, "driving_events"), _t(spark, folder, "drivers"))
+    both = _split_and_read(spark, tagged, "event-quarantine", quarantine_dir)
+    return both.select("eventId", "driverId", "reason")
 
 
 def duplicate_event_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,14 +248,18 @@ SELECT file_name, dataset_name, regexp_replace(dataset_name, '[^A-Za-z0-9_]', '_
 """
 
 
-def feed_parse_typed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data line of the arriving event files, typed, with a parse status."""
-    return feed.parse_feed_lines(_t(spark, folder, "event_feed"))
+def feed_parse_typed(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every data line of the arriving event files, typed, with a parse status; lines not 'ok'
+    are written to the quarantine with their status."""
+    parsed = feed.parse_feed_lines(_t(spark, folder, "event_feed"))
+    return _split_and_read(spark, parsed, "feed-quarantine", quarantine_dir, reason="status", ok_value="ok")
 
 
-def message_payload_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Every topic record's payload parsed into typed ids, with a status."""
-    return feed.parse_payloads(_t(spark, folder, "topic_records"))
+def message_payload_parse(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every topic record's payload parsed into typed ids, with a status; records not 'ok' are
+    written to the quarantine with their status."""
+    parsed = feed.parse_payloads(_t(spark, folder, "topic_records"))
+    return _split_and_read(spark, parsed, "payload-quarantine", quarantine_dir, reason="status", ok_value="ok")
 
 
 def feed_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
