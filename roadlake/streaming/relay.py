@@ -41,8 +41,14 @@ def start_publisher(spark: SparkSession, watch_folder: str, topic: Topic, checkp
 
 def start_archiver(spark: SparkSession, topic: Topic, archive: str, checkpoint: str,
                    starting_offsets: str = "earliest", fail_on_data_loss: bool = True,
-                   trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Archive every topic record's value, decoded as text, as JSON lines in ``archive``."""
+                   trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                   watched_folder: str | None = None) -> StreamingQuery:
+    """Archive every topic record's value, decoded as text, as JSON lines in ``archive``.
+
+    Pass the publisher's ``watched_folder`` to refuse an archive (or checkpoint)
+    inside it, where the archive would be read back as arriving files.
+    """
+    check_separate_paths(watched_folder, archive, checkpoint)
     records = topic.read_stream(spark, starting_offsets, fail_on_data_loss, max_files_per_trigger)
     values = records.select(payload_text("value").alias("value"))
     return start_file_sink(values, "json", archive, checkpoint, source=topic.path, trigger=trigger)

@@ -201,3 +201,9 @@ def test_line_numbers_across_file_splits(spark, tmp):
     want = {("a.txt", i + 1): text for i, text in enumerate(lines)}
     want.update({("b.txt", 1): "one", ("b.txt", 2): "two"})
     assert got == want
+
+
+def test_archiver_refuses_watched_folder(spark, tmp):
+    topic = Topic("fleet.test", path=f"{tmp}/topic")
+    with pytest.raises(ValueError):
+        relay.start_archiver(spark, topic, f"{tmp}/watch/archive", f"{tmp}/ckpt", watched_folder=f"{tmp}/watch")
