@@ -8,6 +8,7 @@ left is packed into sequences of tokens.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlake.llm import exact_dedup, packing, quality, sanitise, shingle_join
 from roadlake.llm.common import stored, tokenizer_file
@@ -27,7 +28,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return sanitise.sanitise(docs)
+    return sanitise.sanitise(docs).withColumn("n_chars", F.length("text"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
