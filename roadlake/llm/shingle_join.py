@@ -33,6 +33,8 @@ EXPECTED_SHARED = 18
 COMMON_SHARE = 50_000
 #: Parts in a group of the domain, and how many of them a signature covers.
 PARTS, SUBSET = 2, 1
+#: Shingles in a block of documents that are compared in one task, on average.
+BLOCK_SHINGLES = 1_000_000
 _SEGMENT = 1 << 20
 _SPACE = re.compile(rb"[ \t-\r]")
 
@@ -159,36 +161,52 @@ def _sets(common: np.ndarray):
     return run
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of pairs with both texts, those that link. Pairs come sorted by ``a``, whose set is kept."""
-    last, ours = None, np.zeros(0, np.uint64)
-    for batch in batches:
-        keep = []
-        for a, text, other in zip(batch.column("a").to_pylist(), text_bytes(batch.column("text_a")),
-                                  text_bytes(batch.column("text_b")), strict=True):
-            if a != last:
-                last, ours = a, np.unique(shingles(text))
-            theirs = np.unique(shingles(other))
-            shared = len(np.intersect1d(ours, theirs, assume_unique=True))
-            keep.append(100 * shared >= SIMILARITY * (len(ours) + len(theirs) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
+def links_among(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs of positions that link and connect all sets that links connect, but no more pairs than needed.
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    a, b = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    both = pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").sortWithinPartitions("a")
-    return both.mapInArrow(_similar, "a long, b long")
+    Each set is held against all others at once by counting, over its features,
+    the sets that have them. Sets that have already joined the first one's group
+    by then are passed over: their links to sets outside it show up from there.
+    """
+    sizes = np.array([len(features) for features in sets])
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    group, found = np.arange(len(sets)), []
+    for k, features in enumerate(sets):
+        if k and group[k] == group[0]:
+            continue
+        low, high = np.searchsorted(values, features), np.searchsorted(values, features, "right")
+        # The places from low to high of every feature, one after the other.
+        steps = np.ones((high - low).sum(), np.int64)
+        steps[np.cumsum((high - low)[:-1])] = low[1:] - high[:-1] + 1
+        steps[0] = low[0]
+        shared = np.bincount(owners[np.cumsum(steps)], minlength=len(sets))
+        linked = np.flatnonzero(100 * shared >= SIMILARITY * (sizes + sizes[k] - shared))
+        for other in linked[group[linked] != group[k]]:
+            if group[other] != group[k]:
+                found.append((k, int(other)))
+                group[group == group[other]] = group[k]
+    return found
+
+
+def _links(blocks: pd.DataFrame) -> pd.DataFrame:
+    sets = [np.unique(shingles(text.encode())) for text in blocks["text"]]
+    nodes = blocks["node"].to_numpy()
+    return pd.DataFrame([(nodes[a], nodes[b]) for a, b in links_among(sets)], columns=["a", "b"], dtype=np.int64)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document, linked by a Jaccard similarity of 0.75 or more.
 
     ``component_id`` is the smallest doc_id reachable by links. Texts with equal
-    sets count as one node, so copies never make pairs. Within a bucket of equal
-    signatures, each node is first compared with the smallest node it meets most
-    often; after that, only nodes whose groups are still apart are compared, all
-    of them. Documents without words link with nothing; rows without a doc_id
-    are returned without a component.
+    sets count as one node, so copies are compared once. Nodes that share a
+    signature meet in the company of the smallest node with it. A company with
+    many shingles is cut into blocks, and every two blocks are compared in a
+    task of their own, which returns no more links than connect its nodes.
+    Documents without words link with nothing; rows without a doc_id are
+    returned without a component.
     """
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     keyed = keyed.withColumn("text_key", F.xxhash64("text"))
@@ -207,17 +225,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "text_key")).alias("r")).select("node", "r.*")
     texts = stored(keyed.join(wanted, ["doc_id", "text_key"]).select("node", "text").dropDuplicates(["node"]), "compared-texts")
 
-    best = (met.where("node <> first").groupBy("node", "first").count()
-            .groupBy("node").agg(F.max_by("first", "count").alias("a")).select("a", F.col("node").alias("b")))
-    links = stored(_verified(best, texts), "similar")
-    groups = stored(linked_groups(links), "groups")
-    apart = (met.join(groups, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root")))
-    mixed = apart.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    apart = stored(apart.join(mixed.select("signature"), "signature"), "apart")
-    x, y = (apart.select("signature", F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
-    rest = x.join(y, "signature").where("a < b and root_a <> root_b").select("a", "b").distinct()
-    rest = rest.join(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    links = links.union(stored(_verified(rest, texts), "similar"))
+    company = met.select(F.col("first").alias("company"), "node").distinct().join(
+        sets.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("size")), "node")
+    blocks = company.groupBy("company").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
+        F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
+    placed = company.join(blocks, "company").select("company", "node", F.explode(pairs).alias("pair"))
+    links = stored(placed.join(texts, "node").select("company", "pair", "node", "text")
+                   .groupBy("company", "pair").applyInPandas(_links, "a long, b long"), "similar")
 
     groups = linked_groups(links)
     rooted = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
