@@ -21,7 +21,7 @@ from roadlake.sources.tables import read_table
 
 #: Texts, at most, that the scorer is fitted on.
 TRAINING_ROWS = 4000
-FEATURES = 4096
+FEATURES = 2048
 
 #: Measure, and the value from which on it speaks against a text. Below, the rule abstains: that a text lacks one
 #: fault says little about others.
@@ -86,7 +86,7 @@ def features(text: bytes) -> np.ndarray:
     found = np.zeros(FEATURES)
     for start in range(0, max(len(data) - 2, 0), 1 << 20):
         part = data[start:start + (1 << 20) + 2].astype(np.uint32)
-        found += np.bincount(((part[:-2] << 16 | part[1:-1] << 8 | part[2:]) * np.uint32(2654435761)) >> np.uint32(20), minlength=FEATURES)
+        found += np.bincount(((part[:-2] << 16 | part[1:-1] << 8 | part[2:]) * np.uint32(2654435761)) >> np.uint32(21), minlength=FEATURES)
     words = word_hashes(text)
     repeats = np.sum(words[1:] == words[:-1])
     place = int(mix(np.array([FEATURES], np.uint64))[0] % np.uint64(FEATURES))
@@ -97,11 +97,11 @@ def features(text: bytes) -> np.ndarray:
 
 def fit_scorer(rows: np.ndarray, good: np.ndarray, rounds: int = 200) -> np.ndarray:
     """Weights of a logistic regression on soft labels; the last one is constant."""
-    rows = np.hstack([rows, np.ones((len(rows), 1), np.float32)])
-    weights, ahead = np.zeros(rows.shape[1]), np.zeros(rows.shape[1])
+    weights = ahead = np.zeros(rows.shape[1] + 1)
     for k in range(rounds):
-        wrong = 1 / (1 + np.exp(-rows @ ahead.astype(np.float32))) - good
-        before, weights = weights, ahead - 4 * (rows.T @ wrong.astype(np.float32) / len(rows) + 1e-5 * ahead)
+        wrong = 1 / (1 + np.exp(-(rows @ ahead[:-1].astype(np.float32) + ahead[-1]))) - good
+        slope = np.append(wrong.astype(np.float32) @ rows, wrong.sum()) / len(rows)
+        before, weights = weights, ahead - 4 * (slope + 1e-5 * ahead)
         ahead = weights + k / (k + 3) * (weights - before)
     return weights
 
