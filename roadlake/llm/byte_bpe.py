@@ -11,6 +11,7 @@ import base64
 import codecs
 import re
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -192,14 +193,20 @@ class StreamingDecoder:
         return text
 
 
+@cache
+def _stretch_encoder(ranks_file: str) -> StretchCache:
+    """One encoder for all tasks of a Python worker, so that later tasks find its states and stretches."""
+    transducer, split = Transducer(load_ranks(ranks_file)), regex.compile(SPLIT_PATTERN)
+    return StretchCache(lambda stretch: [t for piece in split.findall(stretch) for t in transducer.encode(piece.encode())])
+
+
 def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     """(doc_id, ids) of every row's whole text. A null or empty text has no ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer, split = Transducer(load_ranks(ranks_file)), regex.compile(SPLIT_PATTERN)
-        cache = StretchCache(lambda stretch: [t for piece in split.findall(stretch) for t in transducer.encode(piece.encode())])
+        stretches = _stretch_encoder(ranks_file)
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-                ids = [cache.ids(text) for text in part.column("text").to_pylist()]
+                ids = [stretches.ids(text) for text in part.column("text").to_pylist()]
                 offsets = np.cumsum([0, *map(len, ids)]) // 4
                 flat = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
                 yield pa.RecordBatch.from_arrays(
