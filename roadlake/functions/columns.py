@@ -8,11 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.session import session_time_zone
-
 ROW_KEY = "rowkeyid"
 KEY_SEPARATOR = "|"
 
@@ -45,15 +43,15 @@ def with_composite_key(df: DataFrame, first: str, second: str, key: str = ROW_KE
     return df.withColumn(key, composite_key(first, second))
 
 
-def utc_text(ts: str | Column, spark: SparkSession | None = None) -> Column:
+def utc_text(ts: str | Column) -> Column:
     """Render a timestamp as UTC text 'YYYY-MM-DD HH:MM:SS[.fraction]'.
 
     The fraction is shown only when non-zero and without trailing zeros.
-    The result does not depend on the session time zone: the instant is first
-    taken to a UTC wall clock, then cast to text.
+    The result does not depend on the session time zone: the seconds since 1970
+    are added to a clock without a zone, then cast to text.
     """
-    tz = session_time_zone(spark)
-    wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_col(ts).cast("timestamp")).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
     return wall.cast("string")
 
 

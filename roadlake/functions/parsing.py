@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 # One field: a quoted field (quotes doubled inside) or an unquoted run without commas,
 # standing between the line start or a comma and the next comma or the line end.
-CSV_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)(?=,|$)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+CSV_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)(?=,|$)'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
 # A line of nothing but spaces or control characters is blank.
 BLANK_LINE = r"^[\x00-\x20]*$"
 DECIMAL_INTEGER = r"^-?[0-9]+$"
@@ -59,6 +59,18 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is valid UTF-8 and holds one JSON object and nothing else.
+
+    The parsers stop reading after the first value. Text after it shows when
+    the whole is taken as the only item of an array and as a member of an object.
+    """
+    item = F.concat(F.lit("["), text, F.lit("]"))
+    member = F.concat(F.lit('{"a":'), text, F.lit("}"))
+    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & F.try_parse_json(item).isNotNull()
+                      & (F.json_array_length(item) == 1) & F.try_parse_json(member).isNotNull(), F.lit(False))
+
+
 def json_integer_member(payload: Column, member: str) -> Column:
     """A member of a JSON object as bigint when it is a decimal-integer string or a JSON integer.
 

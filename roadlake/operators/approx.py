@@ -47,10 +47,12 @@ def approx_heavy_drivers(records: DataFrame, share: float = 0.01) -> DataFrame:
 def sampled_events_per_type(events: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction`` (so every event type uses it).
 
-    Bernoulli sampling per partition with a fixed seed: the same input files and
-    seed give the same rows.
+    A hash of the seed and the row's values decides, so the same seed gives the
+    same rows however the table is split into files and tasks. Equal rows are
+    kept or left together.
     """
-    return events.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.pmod(F.xxhash64(F.lit(seed), *events.columns), F.lit(1_000_000_000)) / 1_000_000_000
+    return events.where(place < fraction)
 
 
 APPROX_WEEKLY_MILES_QUANTILES_SQL = """

@@ -26,7 +26,7 @@ def route_legs(*route_tables: DataFrame) -> DataFrame:
     return legs.where(F.col("origin").isNotNull() & F.col("dest").isNotNull()).distinct()
 
 
-def city_reachability(spark: SparkSession, legs: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def city_reachability(spark: SparkSession, legs: DataFrame) -> DataFrame:
     """(from_city, to_city, hops): every city reachable over legs, with the fewest legs.
 
     Breadth-first: round ``h`` extends the pairs first reached with ``h`` legs by
@@ -38,9 +38,7 @@ def city_reachability(spark: SparkSession, legs: DataFrame, max_rounds: int | No
     reach = legs.select(F.col("origin").alias("from_city"), F.col("dest").alias("to_city"),
                         F.lit(1).alias("hops")).checkpoint()
     frontier = reach
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
+    while True:
         step = (frontier.join(legs, frontier.to_city == legs.origin)
                 .select("from_city", F.col("dest").alias("to_city"), (F.col("hops") + 1).alias("hops")))
         new = (step.join(reach, ["from_city", "to_city"], "left_anti")

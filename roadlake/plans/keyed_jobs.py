@@ -34,8 +34,12 @@ def prepare_delivery(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def new_event_table(spark: SparkSession, warehouse_dir: str | None = None,
-                    name: str | None = None, buckets: int = 16) -> keyed.KeyedTable:
-    """Declare (not yet create) an event table in a fresh database under ``warehouse_dir``."""
+                    name: str | None = None, buckets: int | None = None) -> keyed.KeyedTable:
+    """Declare (not yet create) an event table in a fresh database under ``warehouse_dir``.
+
+    It gets as many buckets as the session has shuffle partitions, unless told otherwise.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     root = warehouse_dir or new_work_dir(spark, "keyed")
     db = f"fleet_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/{db}.db'")
@@ -93,6 +97,19 @@ def keyed_scan_as_of(spark: SparkSession, folder: str, n: int = 6, warehouse_dir
     return keyed.scan(spark, _loaded_table(spark, folder, warehouse_dir=warehouse_dir), as_of=n)
 
 
+def keyed_scan_at_time(spark: SparkSession, folder: str, time: str = "2027-03-15 06:00:00+00:00",
+                       warehouse_dir: str | None = None) -> DataFrame:
+    """The table as it stood at a wall-clock ``time``: only deliveries that had arrived by then are applied."""
+    arrived = (read_table(spark, folder, "event_deliveries")
+               .where(F.col("delivered_at") <= F.lit(time).cast("timestamp")).select("batch").distinct())
+    events = prepare_delivery(read_table(spark, folder, "driving_events")).withColumn("batch", F.lit(0))
+    updates = prepare_delivery(read_table(spark, folder, "event_updates"), keep=("batch",))
+    table = new_event_table(spark, warehouse_dir)
+    keyed.create_keyed_table(spark, table)
+    keyed.upsert_many(spark, table, events.unionByName(updates).join(F.broadcast(arrived), "batch", "left_semi"))
+    return keyed.scan(spark, table)
+
+
 def keyed_lookup(spark: SparkSession, folder: str, key: str = "78|1", warehouse_dir: str | None = None) -> DataFrame:
     """The current row of one key (zero or one row)."""
     return keyed.lookup(spark, _loaded_table(spark, folder, warehouse_dir=warehouse_dir), key)

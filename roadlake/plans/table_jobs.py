@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.functions import columns as C
-from roadlake.operators import analytics, approx, feed, graph, models, quality, reports
+from roadlake.operators import analytics, approx, feed, graph, models, quality, reports, weeks
 from roadlake.sources.csv_folder import check_unique_table_names, with_dataset_names
 from roadlake.session import new_work_dir
 from roadlake.sources.tables import read_table
@@ -250,16 +250,16 @@ SELECT file_name, dataset_name, regexp_replace(dataset_name, '[^A-Za-z0-9_]', '_
 
 def feed_parse_typed(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Every data line of the arriving event files, typed, with a parse status; lines not 'ok'
-    are written to the quarantine with their status."""
+    are written to the quarantine as they came, with their status."""
     parsed = feed.parse_feed_lines(_t(spark, folder, "event_feed"))
-    return _split_and_read(spark, parsed, "feed-quarantine", quarantine_dir, reason="status", ok_value="ok")
+    return _split_and_read(spark, parsed, "feed-quarantine", quarantine_dir, reason="status", ok_value="ok").drop("raw")
 
 
 def message_payload_parse(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Every topic record's payload parsed into typed ids, with a status; records not 'ok' are
-    written to the quarantine with their status."""
+    written to the quarantine as they came, with their status."""
     parsed = feed.parse_payloads(_t(spark, folder, "topic_records"))
-    return _split_and_read(spark, parsed, "payload-quarantine", quarantine_dir, reason="status", ok_value="ok")
+    return _split_and_read(spark, parsed, "payload-quarantine", quarantine_dir, reason="status", ok_value="ok").drop("raw")
 
 
 def feed_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,11 +272,21 @@ WITH c AS (SELECT file_name, min(arrived_at) AS arrived_at,
                   coalesce(string_agg(CASE WHEN line_no > 1 THEN line END, chr(10) ORDER BY line_no), '') AS content,
                   count(*) FILTER (WHERE line_no > 1) AS n
            FROM event_feed GROUP BY file_name),
-     f AS (SELECT content, n, arg_min(file_name, (arrived_at, file_name)) AS first FROM c GROUP BY content, n)
-SELECT c.file_name, f.first AS copy_of FROM c JOIN f USING (content, n) WHERE c.file_name <> f.first
+     f AS (SELECT content, n, arg_min(file_name, (arrived_at, file_name)) AS first, min(arrived_at) AS since FROM c GROUP BY content, n)
+SELECT c.file_name, f.first AS copy_of FROM c JOIN f USING (content, n) WHERE c.arrived_at > f.since
 """
 
 
+def weekly_fleet_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fleet-wide hours, miles, events and events per 1000 miles for each week."""
+    return weeks.weekly_fleet_report(*(_t(spark, folder, name) for name in ("timesheet", "timesheet_weeks", "driving_events")))
+
+
+def unlogged_driving_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers with dangerous events in a week for which they logged no hours."""
+    return weeks.unlogged_driving_weeks(*(_t(spark, folder, name) for name in ("driving_events", "timesheet", "timesheet_weeks")))
+
+
 # Estimates, graphs and models ----------------------------------------------
 
 def approx_distinct_drivers_per_route(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,4 +327,5 @@ def event_hotspot_clusters(spark: SparkSession, folder: str, k: int = 12) -> Dat
 
 def driver_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per-driver risk of a dangerous event next week, from a model trained on past weeks."""
-    return models.driver_risk_scores(_t(spark, folder, "timesheet"), _t(spark, folder, "driving_events"))
+    return models.driver_risk_scores(_t(spark, folder, "drivers"), _t(spark, folder, "timesheet"),
+                                     _t(spark, folder, "driving_events"))

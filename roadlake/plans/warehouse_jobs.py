@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadlake.functions.columns import normalize_column_names
 from roadlake.functions.names import table_name_py
@@ -23,14 +24,17 @@ from roadlake.sources.tables import read_table
 
 def ingest_landing_folder(spark: SparkSession, landing: str, raw_zone: str, database: str,
                           warehouse_location: str | None = None, mode: str = "append",
-                          external: bool = True) -> DataFrame:
+                          external: bool = True,
+                          schemas: dict[str, T.StructType] | None = None) -> DataFrame:
     """Land, register and load every CSV file of ``landing``; returns the landing status rows.
 
     ``mode`` is 'append' (the default: a re-run adds the rows again) or
-    'overwrite'. External tables live at ``<warehouse_location>/<table>``.
+    'overwrite'. Only files that landed are loaded. ``schemas`` gives types up
+    front by dataset name, which saves reading the file to infer them. External tables live at ``<warehouse_location>/<table>``.
     """
     status = csv_folder.land_raw(spark, landing, raw_zone)
-    datasets = csv_folder.load_datasets(spark, landing)
+    landed = {row.file_name for row in status.where("status = 'ok'").collect()}
+    datasets = csv_folder.load_datasets(spark, landing, schemas, landed)
     warehouse.ensure_database(spark, database, warehouse_location)
     for name, df in datasets.items():
         rows = normalize_column_names(df)

@@ -33,6 +33,9 @@ from roadlake.session import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 BATCH = "batch"
+# Corrections of a delivery have numbers from 1 and come after it; the delivery itself is 0.
+CORRECTION = "correction"
+_COMPACTED = "compacted_through"
 _TYPE_NAMES = {"int": "int", "integer": "int", "bigint": "bigint", "long": "bigint",
                "double": "double", "float": "double", "string": "string", "boolean": "boolean"}
 
@@ -123,7 +126,7 @@ def create_keyed_table(spark: SparkSession, table: KeyedTable) -> bool:
     cols = ", ".join([f"`{table.key}` STRING"] + [f"`{c.stored}` {c.type.upper()}" for c in table.columns])
     where = f" LOCATION '{table.location}'" if table.location else ""
     spark.sql(
-        f"CREATE TABLE {table.name} ({cols}, {BATCH} INT) USING PARQUET PARTITIONED BY ({BATCH}) "
+        f"CREATE TABLE {table.name} ({cols}, {BATCH} INT, {CORRECTION} INT) USING PARQUET PARTITIONED BY ({BATCH}, {CORRECTION}) "
         f"CLUSTERED BY (`{table.key}`) SORTED BY (`{table.key}`) INTO {table.buckets} BUCKETS{where}"
     )
     return True
@@ -171,17 +174,33 @@ def _checked_delivery(table: KeyedTable, df: DataFrame, by_batch: bool = False)
     return checked.repartition(table.buckets, table.key)
 
 
+def compacted_through(spark: SparkSession, table: KeyedTable) -> int:
+    """The last delivery folded into a snapshot, or -1."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {table.name}").where(F.col("key") == _COMPACTED).first()
+    return int(found["value"]) if found else -1
+
+
 def upsert(spark: SparkSession, table: KeyedTable, df: DataFrame, batch: int) -> None:
     """Write ``df`` as delivery ``batch``: new keys insert, non-null cells replace stored ones.
 
-    Writing the same delivery number again replaces that delivery, so a retry
-    is idempotent. A frame without the key column is refused.
+    Writing the same delivery number again replaces that delivery but not its
+    corrections, so a retry is idempotent. A delivery that compaction has folded
+    into the snapshot is skipped with a warning. A frame without the key column
+    is refused.
     """
+    if int(batch) <= compacted_through(spark, table):
+        log.warning("delivery %s of %s is part of the snapshot; skipped", batch, table.name)
+        return
+    _write_part(spark, table, df, batch, 0)
+
+
+def _write_part(spark: SparkSession, table: KeyedTable, df: DataFrame, batch: int, correction: int) -> None:
     checked = _checked_delivery(table, df)
     view = f"_keyed_delivery_{uuid.uuid4().hex[:10]}"
     checked.createOrReplaceTempView(view)
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table.name} PARTITION ({BATCH} = {int(batch)}) SELECT * FROM {view}")
+        spark.sql(f"INSERT OVERWRITE TABLE {table.name} PARTITION ({BATCH} = {int(batch)}, {CORRECTION} = {int(correction)}) "
+                  f"SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
 
@@ -192,23 +211,31 @@ def upsert_many(spark: SparkSession, table: KeyedTable, df: DataFrame, batch_col
     The result equals upserting each delivery in turn: every delivery still
     lands in its own partition (replacing only that partition, so a retry is
     idempotent), and the checks apply per key within each delivery. Use it to
-    backfill a table from stored deliveries.
+    backfill a table from stored deliveries. Those folded into a snapshot are skipped.
     """
     rows = df.withColumnRenamed(batch_column, BATCH) if batch_column != BATCH else df
+    rows = rows.where(F.col(BATCH) > compacted_through(spark, table))
     checked = _checked_delivery(table, rows, by_batch=True)
-    ordered = checked.select(table.key, *[c.stored for c in table.columns], BATCH)
-    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(table.name, overwrite=True)
+    ordered = checked.select(table.key, *[c.stored for c in table.columns], BATCH, F.lit(0).alias(CORRECTION))
+    # The writer's own option does not reach a table insert; only the session's setting keeps other deliveries.
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        ordered.write.insertInto(table.name, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
 
 
-def deliveries(spark: SparkSession, table: KeyedTable) -> list[int]:
-    """Delivery numbers written so far, from the catalog's partition list."""
-    parts = spark.sql(f"SHOW PARTITIONS {table.name}").collect()
-    return sorted(int(r[0].split("=", 1)[1]) for r in parts)
+def _parts(spark: SparkSession, table: KeyedTable) -> list[tuple[int, int]]:
+    """(delivery, correction) numbers written so far, from the catalog's partition list."""
+    listed = spark.sql(f"SHOW PARTITIONS {table.name}").collect()
+    return sorted(tuple(int(part.split("=")[1]) for part in row[0].split("/")) for row in listed)
 
 
-def next_delivery(spark: SparkSession, table: KeyedTable) -> int:
-    done = deliveries(spark, table)
-    return (done[-1] + 1) if done else 0
+def deliveries(spark: SparkSession, table: KeyedTable) -> list[int]:
+    """Delivery numbers written so far."""
+    return sorted({batch for batch, _ in _parts(spark, table)})
 
 
 def scan(spark: SparkSession, table: KeyedTable, as_of: int | None = None) -> DataFrame:
@@ -217,7 +244,7 @@ def scan(spark: SparkSession, table: KeyedTable, as_of: int | None = None) -> Da
     if as_of is not None:
         stored = stored.where(F.col(BATCH) <= F.lit(int(as_of)))
     latest = [
-        F.max_by(c.ref, F.when(c.ref.isNotNull(), F.col(BATCH))).alias(c.name) for c in table.columns
+        F.max_by(c.ref, F.when(c.ref.isNotNull(), F.struct(BATCH, CORRECTION))).alias(c.name) for c in table.columns
     ]
     current = stored.groupBy(table.key).agg(*latest)
     return current.select(table.key, *[F.col(c.name).cast(c.type) for c in table.columns])
@@ -229,13 +256,14 @@ def lookup(spark: SparkSession, table: KeyedTable, key_value: str) -> DataFrame:
 
 
 def update_key(spark: SparkSession, table: KeyedTable, key_value: str, column: str,
-               rewrite, batch: int | None = None) -> int:
-    """Rewrite one column of one key's current row and write the row back as a new delivery.
+               rewrite) -> int:
+    """Rewrite one column of one key's current row and write the row back as a correction.
 
     ``rewrite`` maps the current value Column to the new one. Only a value that
     actually changes is written, so running the update again changes nothing.
-    The changed row is checkpointed first: the write must not read the table
-    it overwrites. Returns the number of rows written.
+    A correction belongs to the latest delivery and outlives its retries; only
+    later deliveries that supply the cell replace it. The changed row is
+    checkpointed first: the write must not read the table it overwrites. Returns the number of rows written.
     """
     ensure_checkpoint_dir(spark)
     current = lookup(spark, table, key_value)
@@ -245,7 +273,8 @@ def update_key(spark: SparkSession, table: KeyedTable, key_value: str, column: s
     staged = changed.checkpoint(eager=True)
     n = staged.count()
     if n:
-        upsert(spark, table, staged, next_delivery(spark, table) if batch is None else batch)
+        batch, correction = _parts(spark, table)[-1]
+        _write_part(spark, table, staged, batch, correction + 1)
     return n
 
 
@@ -257,7 +286,7 @@ def changed_cells(spark: SparkSession, table: KeyedTable, first_batch: int = 1)
     only that key's deliveries, and the bucketed layout avoids a shuffle.
     """
     stored = spark.table(table.name)
-    before = Window.partitionBy(table.key).orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(table.key).orderBy(BATCH, CORRECTION).rowsBetween(Window.unboundedPreceding, -1)
     with_prev = stored.select(
         table.key, F.col(BATCH).alias("batch"),
         *[c.ref.alias(f"new_{i}") for i, c in enumerate(table.columns)],
@@ -281,8 +310,9 @@ def compact(spark: SparkSession, table: KeyedTable, through: int | None = None)
     """Fold deliveries up to ``through`` (default: the latest) into one snapshot delivery.
 
     The current rows as of ``through`` are checkpointed (the write must not read
-    the table it overwrites), written as delivery ``through`` and the older
-    delivery partitions are dropped. Scans return the same rows afterwards and
+    the table it overwrites), written as delivery ``through``, and the older
+    partitions are emptied and dropped. The table remembers the number first, so
+    that a late retry of a folded delivery cannot replace the snapshot. Scans return the same rows afterwards and
     read one row per key for the compacted span; the cell history of the folded
     deliveries is given up. Running it again is a no-op. Returns the snapshot's
     delivery number.
@@ -293,8 +323,10 @@ def compact(spark: SparkSession, table: KeyedTable, through: int | None = None)
     upto = done[-1] if through is None else int(through)
     ensure_checkpoint_dir(spark)
     snapshot = scan(spark, table, as_of=upto).checkpoint(eager=True)
-    upsert(spark, table, snapshot, upto)
-    for b in done:
-        if b < upto:
-            spark.sql(f"ALTER TABLE {table.name} DROP IF EXISTS PARTITION ({BATCH} = {b})")
+    spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ('{_COMPACTED}' = '{max(upto, compacted_through(spark, table))}')")
+    _write_part(spark, table, snapshot, upto, 0)
+    for batch, correction in _parts(spark, table):
+        if batch < upto or batch == upto and correction:
+            _write_part(spark, table, snapshot.limit(0), batch, correction)
+            spark.sql(f"ALTER TABLE {table.name} DROP IF EXISTS PARTITION ({BATCH} = {batch}, {CORRECTION} = {correction})")
     return upto

@@ -8,13 +8,12 @@ skip batch numbers it has seen.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlake.operators.feed import FEED_FIELDS
+from roadlake.session import folder_entries
 
 FEED_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FEED_FIELDS])
 FEED_CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
@@ -34,13 +33,9 @@ def check_separate_paths(*paths: str) -> None:
 
 
 def check_sink_matches_checkpoint(sink: str, checkpoint: str) -> None:
-    """Refuse a new checkpoint on a sink that already has committed batches (local paths)."""
-    if any("://" in p and not p.startswith("file:") for p in (sink, checkpoint)):
-        return
-    sink_log = os.path.join(_norm(sink), "_spark_metadata")
-    ckpt_commits = os.path.join(_norm(checkpoint), "commits")
-    if os.path.isdir(sink_log) and os.listdir(sink_log) and not (
-            os.path.isdir(ckpt_commits) and os.listdir(ckpt_commits)):
+    """Refuse a new checkpoint on a sink that already has committed batches."""
+    spark = SparkSession.active()
+    if folder_entries(spark, f"{sink}/_spark_metadata") and not folder_entries(spark, f"{checkpoint}/commits"):
         raise ValueError(f"sink {sink!r} has committed batches but checkpoint {checkpoint!r} is new")
 
 
@@ -69,7 +64,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" in path or os.path.isdir(path.removeprefix("file:")):
+    if folder_entries(spark, path) is not None:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 

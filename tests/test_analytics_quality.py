@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import duck_connection, duck_rows, spark_rows
-from roadlake.operators import analytics, approx, graph, quality
+from roadlake.operators import analytics, approx, graph, quality, weeks
 from roadlake.operators.ordered import previous_in_key
 from roadlake.plans import table_jobs
 
@@ -30,6 +30,8 @@ SQL_CASES = {
     "orphan_timesheet_rows": quality.ORPHAN_TIMESHEET_ROWS_SQL,
     "approx_weekly_miles_quantiles": approx.APPROX_WEEKLY_MILES_QUANTILES_SQL,
     "city_reachability": graph.CITY_REACHABILITY_SQL,
+    "weekly_fleet_report": weeks.WEEKLY_FLEET_REPORT_SQL,
+    "unlogged_driving_weeks": weeks.UNLOGGED_DRIVING_WEEKS_SQL,
     "truck_sharing_groups": graph.TRUCK_SHARING_GROUPS_SQL,
 }
 

@@ -1,5 +1,6 @@
 """Keyed event table: the four-row case, refusals, retries and a property test against a dict model."""
 
+import os
 import uuid
 
 import pytest
@@ -146,3 +147,39 @@ def test_bulk_deliveries_equal_one_by_one(spark, tmp):
     keyed.upsert_many(spark, bulk, both)
     assert keyed.deliveries(spark, bulk) == [0, 1]
     assert sorted(map(tuple, keyed.scan(spark, bulk).collect())) == sorted(map(tuple, keyed.scan(spark, one).collect()))
+
+
+def test_retries_after_compaction_change_nothing(spark, table, tmp):
+    keyed.create_keyed_table(spark, table)
+    data = [rows(spark, [(1, 1, "a", "r1"), (2, 1, "b", "r9")]), rows(spark, [(1, 1, None, "r2"), (3, 1, "c", None)])]
+    for batch, part in enumerate(data):
+        keyed.upsert(spark, table, prepare_delivery(part), batch)
+    before = sorted(map(tuple, keyed.scan(spark, table).collect()))
+    keyed.compact(spark, table)
+    for batch, part in enumerate(data):
+        keyed.upsert(spark, table, prepare_delivery(part), batch)
+        keyed.upsert_many(spark, table, prepare_delivery(part).withColumn("batch", F.lit(batch)))
+        assert sorted(map(tuple, keyed.scan(spark, table).collect())) == before
+    left = [f for top, _, names in os.walk(tmp) for f in names if f.endswith(".parquet") and "batch=0" in top]
+    assert left == []
+
+
+def test_correction_outlives_retries_and_later_deliveries(spark, table):
+    keyed.create_keyed_table(spark, table)
+    first = prepare_delivery(rows(spark, [(1, 78, "a", "old"), (2, 78, "b", "x")]))
+    keyed.upsert(spark, table, first, 0)
+    assert keyed.update_key(spark, table, "78|1", "routeName", lambda c: F.lit("new")) == 1
+    keyed.upsert(spark, table, first, 0)
+    keyed.upsert(spark, table, prepare_delivery(rows(spark, [(3, 78, "c", "y")])), 1)
+    assert keyed.lookup(spark, table, "78|1").first().routeName == "new"
+    keyed.compact(spark, table)
+    assert keyed.lookup(spark, table, "78|1").first().routeName == "new"
+    keyed.upsert(spark, table, prepare_delivery(rows(spark, [(1, 78, None, "newest")])), 2)
+    assert keyed.lookup(spark, table, "78|1").first().routeName == "newest"
+
+
+def test_bulk_write_keeps_other_deliveries(spark, table):
+    keyed.create_keyed_table(spark, table)
+    keyed.upsert(spark, table, prepare_delivery(rows(spark, [(1, 1, "a", "r1")])), 0)
+    keyed.upsert_many(spark, table, prepare_delivery(rows(spark, [(2, 1, "b", "r2")])).withColumn("batch", F.lit(1)))
+    assert {r.rowkeyid for r in keyed.scan(spark, table).collect()} == {"1|1", "1|2"}
