@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from roadlake.streaming.files import check_sink_matches_checkpoint
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -67,7 +69,11 @@ class Topic:
 
     def write_stream(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None,
                      query_name: str | None = None) -> StreamingQuery:
-        """Publish a stream of ``value`` (text or bytes) and optional ``key`` columns to the topic."""
+        """Publish a stream of ``value`` (text or bytes) and optional ``key`` columns to the topic.
+
+        A topic kept in a folder takes one publisher: a second one, with a
+        checkpoint of its own, is refused, since its batches would be skipped.
+        """
         key = F.col("key").cast("binary") if "key" in messages.columns else F.lit(None).cast("binary")
         value = F.col("value").cast("binary")
         if self.is_kafka:
@@ -81,6 +87,7 @@ class Topic:
                 F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
                 F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
             )
+            check_sink_matches_checkpoint(self.path, checkpoint)
             writer = out.writeStream.format("parquet").option("path", self.path)
         writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
         if query_name:

@@ -207,3 +207,14 @@ def test_archiver_refuses_watched_folder(spark, tmp):
     topic = Topic("fleet.test", path=f"{tmp}/topic")
     with pytest.raises(ValueError):
         relay.start_archiver(spark, topic, f"{tmp}/watch/archive", f"{tmp}/ckpt", watched_folder=f"{tmp}/watch")
+
+
+def test_second_publisher_of_a_folder_topic_is_refused(spark, tmp):
+    write(f"{tmp}/in/part.txt", "one\n")
+    topic = Topic(name="t", path=f"{tmp}/topic")
+    lines = spark.readStream.text(f"{tmp}/in")
+    run_until_caught_up(topic.write_stream(lines, f"{tmp}/first"))
+    run_until_caught_up(topic.write_stream(lines, f"{tmp}/first"))
+    with pytest.raises(ValueError):
+        topic.write_stream(lines, f"{tmp}/second")
+    assert topic.read(spark).count() == 1
