@@ -229,6 +229,15 @@ def test_vectors_match_all_pairs(spark):
     assert all(found[k].n_links == 0 and found[k].component_id == k for k in (*range(200, 207), 300))
 
 
+def test_links_within_a_full_cell_count_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK", 40)
+    pick = np.random.default_rng(5)
+    base = pick.normal(size=16)
+    rows = [(k, [float(x) for x in base + pick.normal(size=16) * 1e-5], k % 3 // 2, "mine") for k in range(330)]
+    found = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, cell string")).collect()
+    assert {(r.vec_id % 3 // 2, r.n_links, r.component_id) for r in found} == {(0, 219, 0), (1, 109, 2)} and len(found) == 330
+
+
 def test_quality_and_language_model_tell_prose_from_junk(spark):
     good = [prose(k, 40 + k) for k in range(150)]
     junk = [" | ".join(prose(k, 40).split()) for k in range(10)] + [" ".join(w.upper() + "!!" for w in prose(k, 40).split()) for k in range(10)]
