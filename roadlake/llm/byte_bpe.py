@@ -54,6 +54,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, int, int]]] = {}
         self.neighbours: dict[int, bool] = {}
         #: Begun tokens are nodes of a trie, from 0; whole[node] is the token that ends there.
@@ -131,30 +132,32 @@ class Transducer:
         self.moves[number << 8 | byte] = following
         return following
 
-    def _back(self, ended: list[int], place: int) -> list[int]:
-        """Tokens that lead up to ``place``, given the one that ends at each byte."""
-        found = []
+    def _back(self, passed: list[int], place: int) -> list[int]:
+        """Tokens that lead up to ``place``, given the state after each byte."""
+        found, ending, lengths = [], self.ending, self.lengths
         while place:
-            found.append(ended[place - 1])
-            place -= len(self.tokens[found[-1]])
-        return found[::-1]
+            found.append(token := ending[passed[place - 1]])
+            place -= lengths[token]
+        found.reverse()
+        return found
 
     def encode(self, piece: bytes) -> list[int]:
         if len(self.moves) > self.MOST_MOVES:
             self._reset()
-        state, out, ended, moves, ending = 0, [], [], self.moves, self.ending
-        for byte in piece:
-            following = moves.get(state << 8 | byte)
-            state = self._move(state, byte) if following is None else following
-            ended.append(ending[state])
-            if len(ended) == self.WINDOW:
-                paths = [self._back(ended, len(ended) - self.depth[h & 0xFFFFFFFF]) for h in self.states[state]]
+        state, out, passed, find = 0, [], [], self.moves.get
+        for start in range(0, len(piece), self.WINDOW):
+            if passed:
+                paths = [self._back(passed, len(passed) - self.depth[h & 0xFFFFFFFF]) for h in self.states[state]]
                 shared = 0
                 while all(len(path) > shared and path[shared] == paths[0][shared] for path in paths):
                     shared += 1
                 out += paths[0][:shared]
-                ended = ended[sum(len(self.tokens[token]) for token in paths[0][:shared]):]
-        return out + self._back(ended, len(ended))
+                passed = passed[sum(self.lengths[token] for token in paths[0][:shared]):]
+            for byte in piece[start:start + self.WINDOW]:
+                # No move leads back to the first state, so 0 is never found.
+                state = find(state << 8 | byte) or self._move(state, byte)
+                passed.append(state)
+        return out + self._back(passed, len(passed))
 
 
 class StretchCache(dict):
