@@ -3,8 +3,9 @@
 Delivery 0 is the first event file (``driving_events``); each later
 delivery ``b`` is the rows of ``event_updates`` with ``batch = b``. Rows are
 keyed by ``driverId|eventId`` and their event time is stored as UTC text.
-The table lives under ``warehouse_dir`` (by default a fresh folder under the
-session's shared checkpoint folder).
+A job makes a new table under ``warehouse_dir`` (by default a fresh folder under
+the session's shared checkpoint folder), unless it is given a ``table``: reading
+jobs then load nothing, and ``keyed_events_job`` adds its deliveries to that table.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 from roadlake.functions.columns import (
     ROW_KEY, composite_key, contains_ignore_case, replace_value, utc_text,
 )
+from roadlake.functions.parsing import parse_utc_time
 from roadlake.sources import keyed
+from roadlake.sources.csv_folder import CSV_READ_OPTIONS
 from roadlake.sources.tables import read_table
 from roadlake.session import new_work_dir
 
@@ -47,6 +50,24 @@ def new_event_table(spark: SparkSession, warehouse_dir: str | None = None,
                              buckets=buckets)
 
 
+def open_event_table(spark: SparkSession, name: str) -> keyed.KeyedTable:
+    """The existing event table ``name``, with the bucket count that it was created with."""
+    buckets = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Num Buckets'").first()
+    return keyed.event_table(name, buckets=int(buckets["data_type"]))
+
+
+def read_event_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed event rows of a CSV file or folder whose header names the event columns; times are UTC text.
+
+    A line or value that does not fit fails the job that reads it, so no cell is lost unseen.
+    """
+    schema = ", ".join(f"{name} {kind}" for name, kind in keyed.EVENT_COLUMN_TYPES)
+    rows = spark.read.options(**CSV_READ_OPTIONS, mode="FAILFAST", enforceSchema="false").schema(schema).csv(path)
+    text, time = F.col("eventTime"), parse_utc_time(F.col("eventTime"))
+    wrong = F.raise_error(F.concat(F.lit("not a UTC time: "), text)).cast("timestamp")
+    return rows.withColumn("eventTime", F.when(text.isNotNull() & time.isNull(), wrong).otherwise(time))
+
+
 def update_batches(updates: DataFrame) -> list[int]:
     """Delivery numbers present in the updates (a handful of small integers)."""
     return sorted(r[0] for r in updates.select("batch").distinct().collect())
@@ -75,8 +96,9 @@ def backfill_deliveries(spark: SparkSession, table: keyed.KeyedTable, events: Da
 
 
 def _loaded_table(spark: SparkSession, folder: str, through: int | None = None,
-                  warehouse_dir: str | None = None, one_by_one: bool = False) -> keyed.KeyedTable:
-    table = new_event_table(spark, warehouse_dir)
+                  warehouse_dir: str | None = None, one_by_one: bool = False,
+                  table: keyed.KeyedTable | None = None) -> keyed.KeyedTable:
+    table = table or new_event_table(spark, warehouse_dir)
     load = apply_deliveries if one_by_one else backfill_deliveries
     load(spark, table, read_table(spark, folder, "driving_events"), read_table(spark, folder, "event_updates"), through)
     return table
@@ -87,14 +109,16 @@ def keyed_batches_apply(spark: SparkSession, folder: str, warehouse_dir: str | N
     return keyed.scan(spark, _loaded_table(spark, folder, warehouse_dir=warehouse_dir, one_by_one=True))
 
 
-def keyed_scan(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
+def keyed_scan(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
+               table: keyed.KeyedTable | None = None) -> DataFrame:
     """One current, typed row per key after every delivery."""
-    return keyed.scan(spark, _loaded_table(spark, folder, warehouse_dir=warehouse_dir))
+    return keyed.scan(spark, table or _loaded_table(spark, folder, warehouse_dir=warehouse_dir))
 
 
-def keyed_scan_as_of(spark: SparkSession, folder: str, n: int = 6, warehouse_dir: str | None = None) -> DataFrame:
+def keyed_scan_as_of(spark: SparkSession, folder: str, n: int = 6, warehouse_dir: str | None = None,
+                     table: keyed.KeyedTable | None = None) -> DataFrame:
     """The table as it stood after delivery ``n``, read from a table holding every delivery."""
-    return keyed.scan(spark, _loaded_table(spark, folder, warehouse_dir=warehouse_dir), as_of=n)
+    return keyed.scan(spark, table or _loaded_table(spark, folder, warehouse_dir=warehouse_dir), as_of=n)
 
 
 def keyed_scan_at_time(spark: SparkSession, folder: str, time: str = "2027-03-15 06:00:00+00:00",
@@ -110,14 +134,16 @@ def keyed_scan_at_time(spark: SparkSession, folder: str, time: str = "2027-03-15
     return keyed.scan(spark, table)
 
 
-def keyed_lookup(spark: SparkSession, folder: str, key: str = "78|1", warehouse_dir: str | None = None) -> DataFrame:
+def keyed_lookup(spark: SparkSession, folder: str, key: str = "78|1", warehouse_dir: str | None = None,
+                 table: keyed.KeyedTable | None = None) -> DataFrame:
     """The current row of one key (zero or one row)."""
-    return keyed.lookup(spark, _loaded_table(spark, folder, warehouse_dir=warehouse_dir), key)
+    return keyed.lookup(spark, table or _loaded_table(spark, folder, warehouse_dir=warehouse_dir), key)
 
 
-def keyed_changed_cells(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
+def keyed_changed_cells(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
+                        table: keyed.KeyedTable | None = None) -> DataFrame:
     """Every cell each later delivery changed, with the old and new values as text."""
-    return keyed.changed_cells(spark, _loaded_table(spark, folder, warehouse_dir=warehouse_dir))
+    return keyed.changed_cells(spark, table or _loaded_table(spark, folder, warehouse_dir=warehouse_dir))
 
 
 def keyed_create(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -164,10 +190,14 @@ def keyed_update(spark: SparkSession, folder: str, key: str = "78|1", warehouse_
 
 
 def keyed_events_job(spark: SparkSession, folder: str, city: str = "Los Angeles",
-                     key: str = "78|1", warehouse_dir: str | None = None) -> DataFrame:
+                     key: str = "78|1", warehouse_dir: str | None = None,
+                     table: keyed.KeyedTable | None = None) -> DataFrame:
     """Create the table, load delivery 0 and batch 1, correct key 78|1's route, then list
-    driver name, event type and event time of every key whose route mentions ``city``."""
-    table = _loaded_table(spark, folder, through=1, warehouse_dir=warehouse_dir, one_by_one=True)
+    driver name, event type and event time of every key whose route mentions ``city``.
+
+    A ``table`` that exists is left as it is, with a warning; deliveries 0 and 1 are then written again.
+    """
+    table = _loaded_table(spark, folder, through=1, warehouse_dir=warehouse_dir, one_by_one=True, table=table)
     correct_route(spark, table, key)
     current = keyed.scan(spark, table)
     return current.where(contains_ignore_case("routeName", city)).select("driverName", "eventType", "eventTime")

@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from roadlake.plans import keyed_jobs
 from roadlake.plans.keyed_jobs import correct_route, new_event_table, prepare_delivery
 from roadlake.sources import keyed
 
@@ -183,3 +184,35 @@ def test_bulk_write_keeps_other_deliveries(spark, table):
     keyed.upsert(spark, table, prepare_delivery(rows(spark, [(1, 1, "a", "r1")])), 0)
     keyed.upsert_many(spark, table, prepare_delivery(rows(spark, [(2, 1, "b", "r2")])).withColumn("batch", F.lit(1)))
     assert {r.rowkeyid for r in keyed.scan(spark, table).collect()} == {"1|1", "1|2"}
+
+
+def test_jobs_use_an_existing_table(spark, table, small, caplog):
+    def report(**where):
+        return sorted(map(tuple, keyed_jobs.keyed_events_job(spark, small, **where).collect()), key=str)
+
+    first = report(table=table)
+    assert first and "already exists" not in caplog.text
+    again = keyed_jobs.open_event_table(spark, table.name)
+    assert again.buckets == table.buckets
+    assert report(table=again) == first
+    assert "already exists" in caplog.text
+    # The folder does not exist: a lookup on a loaded table reads nothing but the table.
+    assert keyed_jobs.keyed_lookup(spark, "/no/such/folder", table=again).count() == 1
+    assert keyed_jobs.keyed_scan(spark, "/no/such/folder", table=again).count() == len(current(spark, table))
+
+
+def test_deliveries_from_csv_files(spark, table, tmp_path):
+    header = "eventId,driverId,driverName,eventTime,eventType,latitudeColumn,longitudeColumn,routeId,routeName,truckId\n"
+    good, bad_number, bad_time = (tmp_path / name for name in ("good.csv", "number.csv", "time.csv"))
+    # Made-up events; two of the files are spoilt on purpose.
+    good.write_text(header + '1,78,"Di, jr",2026-11-01 09:30:00,Overspeed,1.5,-2.5,7,A to B,900\n2,78,,,,,,,,\n')
+    bad_number.write_text(header + "x,78,Di,2026-11-01 09:30:00,Overspeed,1.5,-2.5,7,A to B,900\n")
+    bad_time.write_text(header + "3,78,Di,yesterday,Overspeed,1.5,-2.5,7,A to B,900\n")
+    keyed.create_keyed_table(spark, table)
+    keyed.upsert(spark, table, prepare_delivery(keyed_jobs.read_event_files(spark, str(good))), 0)
+    for path in (bad_number, bad_time):
+        with pytest.raises(Exception):
+            keyed.upsert(spark, table, prepare_delivery(keyed_jobs.read_event_files(spark, str(path))), 1)
+    stored = current(spark, table)
+    assert stored["78|1"].driverName == "Di, jr" and stored["78|1"].eventTime == "2026-11-01 09:30:00"
+    assert stored["78|2"].eventTime is None and len(stored) == 2
