@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm.common import text_or_empty
+from roadlake.llm.common import stored, text_or_empty
 from roadlake.sources.tables import read_table
 
 #: Characters in the vocabulary. The first two stand for the text's edge and for any other character.
@@ -22,6 +22,8 @@ VOCABULARY = 160
 EDGE, OTHER = 0, 1
 #: Weight of the shorter context in each interpolation, in counts.
 SMOOTHING = 4.0
+#: Ids, at most, that are sent to every task to pick texts where they are read (under 60 MB). More are joined by a shuffle.
+BROADCAST_IDS = 500_000
 _SLICE = 1 << 19
 
 
@@ -127,8 +129,13 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, n_tokens long, target_loss double, background_loss double, difference double")
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``. The texts are shuffled only if there are over BROADCAST_IDS ids."""
+    ids = stored(ids.select("doc_id").distinct(), "picked-ids")
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
 def good_text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like the documents labelled as good than like all of them."""
     docs = read_table(spark, folder, "documents")
-    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return score_documents(docs, docs.join(good, "doc_id", "left_semi"))
+    return score_documents(docs, with_ids(docs, read_table(spark, folder, "labels").where("quality = 1")))
