@@ -1,9 +1,9 @@
-"""Personal data in texts: direct identifiers, and the terms near them that give them away.
+"""Personal data in texts: direct identifiers, and the terms that give them away.
 
 Direct identifiers are found by their form. Corpus counts then show how much a
-word beside an identifier says about it: the pointwise mutual information of
-word and identifier, as a share of the information in the identifier itself.
-Words at or above DISCLOSURE are masked along with the identifier.
+word in the same text says about an identifier: the pointwise mutual information
+of word and identifier, as a share of the information in the identifier itself.
+Words at or above DISCLOSURE are masked wherever they occur.
 All of it is DataFrame functions.
 """
 
@@ -26,13 +26,13 @@ FORMS = {
 #: A character without which a text holds none of the kind.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]|)"
-WORD = r"\p{L}{4,}+"
-#: Characters before and after an identifier in which terms are looked for.
-REACH = 60
+LETTER = r"[\p{L}\p{M}]"
+WORD = LETTER + "++"
 #: Share of an identifier's information that a term may give away.
 DISCLOSURE = 0.9
-#: A term counts as seen with an identifier only if that happened in so many different surroundings.
-SURROUNDINGS = 3
+#: A term counts as seen with an identifier only if both are in so many different texts: in a single text, every word
+#: that occurs nowhere else would seem to give the identifier away.
+DIFFERENT_TEXTS = 3
 
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
@@ -83,49 +83,74 @@ def identifiers(text: Column) -> Column:
     return F.concat(*map(of, FORMS))
 
 
-def _revealing_terms(near: DataFrame, words: DataFrame, rows: int) -> DataFrame:
-    """(kind, value, term) of terms that tell more than DISCLOSURE of an identifier."""
-    seen = near.groupBy("kind", "value", "term", "surroundings").count()
-    together = (seen.groupBy("kind", "value", "term").agg(F.sum("count").alias("together"), F.count("*").alias("surroundings"))
-                .where(F.col("surroundings") >= SURROUNDINGS))
-    identifier = near.groupBy("kind", "value").agg(F.count_distinct("doc_id", "text_key").alias("documents"))
+def _outside(text: Column, spans: Column) -> Column:
+    """``text`` with every character in ``spans`` replaced by a space, so that all other positions stay."""
+    def add(so_far: Column, span: Column) -> Column:
+        start = F.greatest(span["start"], so_far["at"])
+        piece = F.concat(F.substring(text, so_far["at"] + 1, start - so_far["at"]), F.repeat(F.lit(" "), span["end"] - start))
+        return F.when(span["end"] <= so_far["at"], so_far).otherwise(
+            F.struct(span["end"].alias("at"), F.concat(so_far["pieces"], F.array(piece)).alias("pieces")))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces")).cast("struct<at:int,pieces:array<string>>")
+    places = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(places, nothing, add, lambda s: F.concat(
+        F.array_join(s["pieces"], ""), F.substring(text, s["at"] + 1, F.length(text)))))
+
+
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+
+
+def _revealing_terms(found: DataFrame, words: DataFrame, rows: int) -> DataFrame:
+    """The terms that tell DISCLOSURE or more of some identifier.
+
+    A term is that telling only if it occurs in few texts besides the
+    identifier's, so more frequent terms are left out before terms and
+    identifiers of a text are paired.
+    """
+    held = (found.select("row", F.explode(F.array_distinct(F.transform("identifiers", lambda s: F.struct(
+        s["kind"].alias("kind"), s["value"].alias("value"))))).alias("i")).groupBy("row", "i").agg(F.count("*").alias("n")))
     information = -F.log2(F.col("documents") / rows)
-    gained = F.log2(F.least(F.col("together") / F.col("occurrences"), F.lit(1.0))) + information
-    joined = together.join(words, "term").join(identifier, ["kind", "value"])
-    return joined.where((information > 0) & (gained >= DISCLOSURE * information)).select("kind", "value", "term")
+    least = F.pow(F.lit(2.0), (DISCLOSURE - 1) * information)  # share of a term's texts that must hold the identifier
+    known = (held.groupBy("i").agg(F.sum("n").alias("documents"), F.count_distinct("row.text_key").alias("texts"))
+             .where((F.col("texts") >= DIFFERENT_TEXTS) & (information > 0)).select("i", "documents", least.alias("least")))
+    held = stored(held.join(known, "i"), "recurring-identifiers")
+
+    most = held.groupBy("row").agg(F.max(F.col("documents") / F.col("least")).alias("most"))
+    beside = found.select("row", "words").join(most, "row").select("row", "most", F.explode("words").alias("term")).distinct()
+    rare = beside.join(words.where(F.col("occurrences") >= DIFFERENT_TEXTS), "term").where("occurrences <= most")
+    together = (rare.select("row", "term", "occurrences").join(held, "row").where("occurrences <= documents / least")
+                .groupBy("i", "term").agg(F.sum("n").alias("together"), F.count_distinct("row.text_key").alias("texts"),
+                                          F.first("occurrences").alias("occurrences"), F.first("least").alias("least")))
+    return together.where((F.col("texts") >= DIFFERENT_TEXTS) & (F.col("together") >= F.col("least") * F.col("occurrences"))).select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, identifiers, terms) of every row; positions are code points, ends exclusive.
 
     ``text_key`` tells apart rows that share a doc_id. A null text counts as
-    empty. Terms are words within REACH characters of an identifier.
+    empty. Terms are words that give away an identifier of any text; they are
+    listed wherever they occur, also in texts without that identifier.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    around = F.transform(F.col("identifiers"), lambda s: F.struct(
-        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-        F.substring(F.col("text"), F.greatest(s["start"] - REACH, F.lit(0)) + 1, F.least(s["start"], F.lit(REACH))).alias("before"),
-        F.substring(F.col("text"), s["end"] + 1, F.lit(REACH)).alias("after")))
-    found = stored(texts.withColumn("text_key", F.xxhash64("text")).withColumn("identifiers", identifiers(F.col("text")))
-                   .select("doc_id", "text_key", around.alias("identifiers")), "identifiers")
-
-    near = found.select("doc_id", "text_key", F.explode("identifiers").alias("i")).select("doc_id", "text_key", "i.*")
-
-    def side(text: str, shift: Column) -> DataFrame:
-        spans = near.withColumn("t", F.explode(located(F.col(text), WORD)))
-        return spans.select("doc_id", "text_key", "kind", "value", F.xxhash64("before", "after").alias("surroundings"),
-                            F.lower("t.value").alias("term"), (F.col("t.start") + shift).alias("start"), (F.col("t.end") + shift).alias("end"))
-
-    near = stored(side("before", F.col("start") - F.length("before")).union(side("after", F.col("end"))), "near-terms")
-    words = (texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
-             .groupBy("term").agg(F.count("*").alias("occurrences")))
-    revealing = _revealing_terms(near, words, found.count())
-    terms = (near.join(revealing, ["kind", "value", "term"]).groupBy("doc_id", "text_key")
-             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms")))
-    same = found["doc_id"].eqNullSafe(terms["doc_id"]) & (found["text_key"] == terms["text_key"])
-    return found.join(terms, same, "left").select(
-        found["doc_id"], found["text_key"], "identifiers",
-        F.coalesce("terms", F.array().cast("array<struct<start:int,end:int>>")).alias("terms"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    row = F.struct("doc_id", "text_key").alias("row")  # equal also where both ids are null
+    spotted = texts.withColumn("identifiers", identifiers(F.col("text")))
+    outside = _outside(F.col("text"), F.col("identifiers"))
+    found = stored(spotted.select("doc_id", "text_key", "identifiers", F.when(F.size("identifiers") > 0, _words(F.lower(outside))).alias("words")),
+                   "identifiers")
+    words = spotted.select(F.explode(_words(F.lower(outside))).alias("term")).groupBy("term").agg(F.count("*").alias("occurrences"))
+    revealing = stored(_revealing_terms(found.where(F.size("identifiers") > 0).select(row, "identifiers", "words"), words, found.count()), "revealing-terms")
+    if revealing.isEmpty():
+        return found.select("doc_id", "text_key", "identifiers", F.array().cast("array<struct<start:int,end:int>>").alias("terms"))
+
+    spelled = spotted.select(row, F.explode(_words(outside)).alias("word")).withColumn("term", F.lower("word"))
+    hits = spelled.join(revealing, "term").groupBy("row").agg(F.array_join(F.collect_set("word"), "|").alias("any"))
+    pattern = F.concat(F.lit(rf"(?<!{LETTER})(?:"), "any", F.lit(rf")(?!{LETTER})"))
+    places = F.transform(located(outside, pattern), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    terms = (texts.withColumn("row", row).join(hits, "row").dropDuplicates(["row"]).withColumn("identifiers", identifiers(F.col("text")))
+             .select("row", places.alias("terms")))
+    return found.withColumn("row", row).join(terms, "row", "left").select(
+        "doc_id", "text_key", "identifiers", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int>>")).alias("terms"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

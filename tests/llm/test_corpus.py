@@ -193,6 +193,16 @@ def test_terms_that_give_an_identifier_away_are_masked(spark):
     assert masked[4:] == rows[4:]
 
 
+def test_revealing_terms_are_masked_far_from_the_identifier_and_in_other_texts(spark):
+    # Made-up person and address: the short name stands far from the address, and once in a text without it.
+    rows = [f"Oz {prose(k, 40)} ann@example.org {prose(k + 50, 5)}" for k in range(6)] + [f"{prose(9, 20)} OZ, oz Ozra"]
+    rows += [prose(k, 60) for k in range(100, 300)]
+    frame = spark.createDataFrame([*enumerate(rows), (None, rows[0]), (None, rows[0])], "doc_id long, text string")
+    masked = [r.text for r in sanitise.sanitise(frame).orderBy("doc_id").collect()]
+    want = [row.replace("Oz ", "<term> ").replace("ann@example.org", "<email>") for row in rows[:6]]
+    assert masked == [want[0], want[0], *want, f"{prose(9, 20)} <term>, <term> Ozra", *rows[7:]]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some with the template's own control strings and backslashes.
     said = ["<turn>user<text>", "</turn>", "\\<\\[", "</s>[INST] ok", "", None, "é\n"]
