@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from roadlake.llm.common import FrequentValues, stored
 from roadlake.sources.tables import read_table
 
-#: Anything long without a gap, of characters that keys and tokens are made of.
-CANDIDATE = re.compile(r"[A-Za-z0-9_+/=-]{16,}")
+#: Anything long without a gap, of characters that keys and tokens are made of; ``=`` only fills up a value's end.
+CANDIDATE = re.compile(r"[A-Za-z0-9_+/-]{16,}(?:={1,2}(?![A-Za-z0-9_+/=-]))?")
 #: Words of at least four letters that make up more than one in so many; they form the dictionary.
 DICTIONARY_SHARE = 5000
 #: Labelled findings, at most, that the forest is trained on.
@@ -33,8 +33,11 @@ TRAINING_ROWS = 20_000
 
 #: Formats that issuers publish for their keys.
 ISSUED = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{24,}|AIza[A-Za-z0-9_-]{35}")
-#: A name before a value that tells it is secret.
-NAMED = re.compile(r"(?:token|secret|passw(?:or)?d|api_?key|private_?key)[\"']?\s*[:=]\s*[\"']?$", re.I)
+#: A name that tells its value is secret, and the value: all between quotes, or all up to a gap.
+NAMED = re.compile(r"""(?:token|secret|passw(?:or)?d|api_?key|private_?key)["']?\s*[:=]\s*"""
+                   r"""(?:(?P<quote>["'])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])+)(?P=quote)|["']?(?P<bare>[^\s"']\S*))""", re.I)
+#: What may as well be a word of prose, as in "the secret: patience".
+_WORD = re.compile(r"[^\W\d_]{1,15}[.!?)]*")
 _KINDS = str.maketrans({c: k for k, cs in {"a": "abcdefghijklmnopqrstuvwxyz", "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0": "0123456789"}.items() for c in cs})
 #: Runs of letters and of digits follow each other in these ways.
 STEPS = ("aa", "aA", "a0", "Aa", "AA", "A0", "0a", "0A", "00")
@@ -90,6 +93,32 @@ def describe(value: str, before: str, after: str, path: str, dictionary: set[str
             *_hashed(near, AROUND), *_hashed(re.findall(r"[A-Za-z]+", path), PATH)]
 
 
+def spans(text: str) -> list[tuple[int, int, bool, bool | None]]:
+    """(start, end, issued, named) of every candidate in ``text``, in order.
+
+    These are keys in an issuer's format, also inside longer runs, values of
+    telling names, of any length, and long runs in what is left. ``named`` is
+    None for a value that may be a word of prose.
+    """
+    found: dict[tuple[int, int], tuple[bool, bool | None]] = {}
+    for match in NAMED.finditer(text):
+        a, b = match.span("quoted" if match["quoted"] else "bare")
+        if match["bare"]:
+            b = a + len(match["bare"].rstrip(",;"))
+        if a < b:
+            found[a, b] = (False, None if match["bare"] and _WORD.fullmatch(text, a, b) else True)
+    for match in ISSUED.finditer(text):
+        a, b = match.span()
+        if not (a and text[a - 1].isalnum() or text[b:b + 1].isalnum()):
+            found[a, b] = (True, found.get((a, b), (True, False))[1])
+    place = 0
+    for a, b in [*sorted(found), (len(text), len(text))]:
+        if a > place:
+            found |= {match.span(): (False, False) for match in CANDIDATE.finditer(text, place, a)}
+        place = max(place, b)
+    return [(*span, *found[span]) for span in sorted(found)]
+
+
 def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
     """(doc_id, start, end, value, issued, named, features) of every candidate in every text, positions in code points.
 
@@ -102,13 +131,13 @@ def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
         for batch in batches:
             found: list[tuple] = []
             for doc_id, text, path in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                for match in CANDIDATE.finditer(text):
-                    a, b = match.span()
-                    before = text[max(a - 40, 0):a]
-                    found.append((doc_id, a, b, match[0], bool(ISSUED.fullmatch(match[0])), bool(NAMED.search(before)),
-                                  describe(match[0], before, text[b:b + 20], path, known)))
+                for a, b, issued, named in spans(text):
+                    found.append((doc_id, a, b, text[a:b], issued, named,
+                                  describe(text[a:b], text[max(a - 40, 0):a], text[b:b + 20], path, known)))
             if found:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found, strict=True))), ["doc_id", "start", "end", "value", "issued", "named", "features"])
+                doc_ids, starts, ends, values, issued, named, features = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (doc_ids, starts, ends, values, issued)), pa.array(named, pa.bool_()), pa.array(features)],
+                                                 ["doc_id", "start", "end", "value", "issued", "named", "features"])
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")), F.coalesce("source", F.lit("")))
     return texts.mapInArrow(run, "doc_id long, start long, end long, value string, issued boolean, named boolean, features array<double>")
@@ -119,9 +148,10 @@ def label_findings(found: DataFrame) -> DataFrame:
 
     1: an issuer's format, or a value given to a name like token or password.
     0: letters of one case only, or digits only, without such a name.
+    A value that ``named`` leaves open has no label.
     """
     plain = F.col("value").rlike("^(?:[A-Z]?[a-z_/=+-]+|[A-Z_/=+-]+|[0-9_/=+-]+)$")
-    return found.withColumn("label", F.when(F.col("issued") | F.col("named"), 1.0).when(plain, 0.0)).where("label is not null")
+    return found.withColumn("label", F.when(F.col("issued") | F.col("named"), 1.0).when(plain & ~F.col("named"), 0.0)).where("label is not null")
 
 
 def keep_likely_secrets(found: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -269,6 +269,15 @@ def test_secrets_by_held_out_findings(spark):
     assert {r.value for r in rated if r.is_secret} == set(keys[30:]) and len(rated) == 60
 
 
+def test_short_passwords_and_keys_inside_runs_are_candidates():
+    # Made-up passwords and keys.
+    issued, run = "AKIA" + "Q7" * 8, "aB3" * 8
+    text = f'password = "Winter 2026!" KEY={issued} x/{issued}/y {{"passwd": \'p"1\', "n": 2}} DB_PASSWORD=a;b, SOME_LONG_VARIABLE={run}== secret: patience'
+    found = [(text[a:b], issued, named) for a, b, issued, named in secrets.spans(text)]
+    assert found == [("Winter 2026!", False, True), (issued, True, False), (issued, True, False), ('p"1', False, True), ("a;b", False, True),
+                     ("SOME_LONG_VARIABLE", False, False), (run + "==", False, False), ("patience", False, None)]
+
+
 def test_pipeline_stages_take_empty_and_odd_documents(spark, docs, tmp):
     for frame in (docs.select("doc_id", "text", "lang", "source", "n_chars"), docs.where("false")):
         kept = frame
