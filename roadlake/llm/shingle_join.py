@@ -71,7 +71,7 @@ def _groups(band: int) -> int:
     A pair that just links differs in 2/7 of a set's size. The count is the
     least for which such a pair still shares EXPECTED_SHARED untouched parts
     with a feature in them, even if half of either text is common shingles.
-    Small sets get so many parts that most features have one of their own.
+    It is 0 for small sets, which have too few features for that.
     """
     def shared(parts: int, size: float) -> float:
         return parts * np.exp(-size * 2 / 7 / parts) * -np.expm1(-size * 5 / 14 / parts)
@@ -79,7 +79,7 @@ def _groups(band: int) -> int:
     for groups in range(4, 1 << band + 3, 4):
         if all(shared(groups * PARTS, size) >= EXPECTED_SHARED for size in (2 ** band, 2 ** (band + 1))):
             return groups
-    return 1 << band + 3
+    return 0
 
 
 def signatures(features: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -89,6 +89,8 @@ def signatures(features: np.ndarray, common: np.ndarray) -> np.ndarray:
     boilerplate would meet there. Sets made up mostly of them get a second
     family of signatures over all features. Sets near the top of their size
     band also get those of the next band, where a larger partner may lie.
+    In small sets every feature is a signature of its own: two that link have
+    one in common for certain.
     """
     size = len(features)
     if not size:
@@ -102,7 +104,9 @@ def signatures(features: np.ndarray, common: np.ndarray) -> np.ndarray:
     found = []
     for family, kept in enumerate([rare] if 2 * len(rare) >= size else [rare, features]):
         scattered = mix(kept + np.uint64(family))
-        for b in bands:
+        if not _groups(band):
+            found.append(mix(scattered))
+        for b in filter(_groups, bands):
             groups = _groups(b)
             place = (scattered % np.uint64(groups * PARTS)).astype(np.int64)
             sums = np.zeros(groups * PARTS, np.uint64)

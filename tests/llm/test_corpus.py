@@ -106,6 +106,15 @@ def test_similar_sets_share_signatures():
             assert np.intersect1d(shingle_join.signatures(a, none), shingle_join.signatures(b, none)).size
 
 
+def test_short_texts_with_a_common_opening_always_share_signatures():
+    pick = np.random.default_rng(2)
+    for size in (4, 5, 8, 20, 63):
+        for _ in range(1000):
+            features = pick.integers(0, 2 ** 63, size).astype(np.uint64)
+            common, shorter = np.sort(features[:size // 2]), features[:-(size // 4)]
+            assert np.intersect1d(shingle_join.signatures(np.sort(features), common), shingle_join.signatures(np.sort(shorter), common)).size
+
+
 def test_tokens_match_the_tokenizer_and_decode_again(docs, texts):
     encoder = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.load_ranks(RANKS), special_tokens={})
     encoded = byte_bpe.encode_documents(docs, RANKS)
