@@ -106,6 +106,12 @@ def fit_scorer(rows: np.ndarray, good: np.ndarray, rounds: int = 200) -> np.ndar
     return weights
 
 
+def training_texts(docs: DataFrame, rows: int) -> DataFrame:
+    """About TRAINING_ROWS texts of ``docs``, which has ``rows`` rows, picked by a hash; all if it has no more."""
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62))
+    return docs.where(place < int(min(1.0, TRAINING_ROWS / rows) * (1 << 62))).select("text").limit(TRAINING_ROWS)
+
+
 def train(docs: DataFrame) -> np.ndarray:
     """Weights of the scorer for ``docs``.
 
@@ -127,11 +133,10 @@ def train(docs: DataFrame) -> np.ndarray:
         return np.zeros(FEATURES + 1)
     numbers = counted["pattern"].to_numpy()
     good = fit_votes((numbers[:, None] >> np.arange(len(RULES)) & 1), counted["count"].to_numpy())
-    share = min(1.0, TRAINING_ROWS / counted["count"].sum())
-    picked = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = docs.where(picked).select("text").limit(TRAINING_ROWS).mapInArrow(described, "pattern long, features binary").toPandas()
-    if not len(sample):
-        return np.zeros(FEATURES + 1)
+    sample = training_texts(docs, int(counted["count"].sum())).mapInArrow(described, "pattern long, features binary").toPandas()
+    if not len(sample):  # a few rows, repeated very often, can all be passed over
+        first = docs.orderBy(F.xxhash64("doc_id", "text")).select("text").limit(TRAINING_ROWS)
+        sample = first.mapInArrow(described, "pattern long, features binary").toPandas()
     rows = np.stack([np.frombuffer(row, np.float32) for row in sample["features"]])
     return fit_scorer(rows, good[np.searchsorted(numbers, sample["pattern"])])
 

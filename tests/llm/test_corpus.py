@@ -268,6 +268,14 @@ def test_quality_and_language_model_tell_prose_from_junk(spark):
     assert len(scores) == 182 and max(scores[k] for k in range(150)) < min(scores[k] for k in range(150, 170))
 
 
+def test_training_texts_are_picked_from_tables_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_ROWS", 5)
+    many = spark.range(10_000_000).selectExpr("id as doc_id", "'a b' as text")
+    assert 1 <= quality.training_texts(many, 10_000_000).count() <= 5
+    same = spark.range(50).selectExpr("1L as doc_id", "'a b' as text")
+    assert quality.training_texts(same, 50).isEmpty() and quality.train(same).any()
+
+
 def test_secrets_by_held_out_findings(spark):
     pick = random.Random(8)  # made-up keys
     keys = ["".join(pick.choices("0123456789abcdef", k=40)) for _ in range(60)]
