@@ -36,7 +36,7 @@ CLASSES = ["".join(c for c in LETTERS if ord(c) % 4 == k) for k in range(4)]
 SUBSETS = list(combinations(range(len(CLASSES)), len(CLASSES) - 2))
 #: Words of one subset's content that go to one task at most; more are cut into blocks, compared two at a time.
 BLOCK = 20_000
-_ROWS = 512
+_ROWS, _LETTERS = 512, 1 << 22
 _WORD = re.compile(rb"[a-z\xC0-\xFF]{%d,}" % LEAST_LENGTH)
 _WAITING = 1_000_000
 
@@ -86,11 +86,26 @@ def letter_counts(words: list[bytes]) -> np.ndarray:
     return np.bincount(places, minlength=len(words) * len(LETTERS)).reshape(len(words), -1).astype(np.float32)
 
 
-def one_edit(a: bytes, b: bytes) -> bool:
-    """Whether one inserted, deleted or replaced letter turns ``a`` into ``b``."""
-    a, b = sorted((a, b), key=len)
-    same = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a != b and (a[same:] == b[same + 1:] or a[same + 1:] == b[same + 1:] and len(a) == len(b))
+def one_edit(words: list[bytes], lengths: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether one inserted, deleted or replaced letter turns the word at ``a`` into the other one at ``b``, for each pair.
+
+    It does if the letters that both share at the start and at the end are all but one of the longer word's.
+    """
+    longer = np.maximum(lengths[a], lengths[b])
+    near = np.zeros(len(a), bool)
+    for width in (32, lengths.max()):  # so that a very long word doesn't widen all others
+        pairs = np.flatnonzero((longer > 32) == (width > 32))
+        for k in range(0, len(pairs), max(1, _LETTERS // width)):
+            part = pairs[k:k + max(1, _LETTERS // width)]
+            used, place = np.unique(np.concatenate([a[part], b[part]]), return_inverse=True)
+            same = np.zeros(len(part), np.int64)
+            for way in (1, -1):
+                letters = np.array([words[row][::way] for row in used], f"S{width}").view(np.uint8).reshape(-1, width)
+                same += (letters[place[:len(part)]] != letters[place[len(part):]]).argmax(axis=1)
+            near[part] = same >= longer[part] - 1
+        if width <= 32 and (longer <= 32).all():
+            break
+    return near
 
 
 def near_pairs(words: list[bytes], group: np.ndarray, subset: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -115,7 +130,7 @@ def near_pairs(words: list[bytes], group: np.ndarray, subset: np.ndarray) -> Ite
         differ = (np.abs(counts[a] - counts[b]) @ of_class > 0) @ (1 << np.arange(len(CLASSES)))
         kept = first[differ] == subset[a]
         a, b = a[kept], b[kept]
-        kept = np.fromiter((one_edit(words[i], words[j]) for i, j in zip(a, b)), bool, len(a))
+        kept = one_edit(words, lengths, a, b)
         yield a[kept], b[kept]
 
 
