@@ -9,6 +9,8 @@ All of it is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from roadlake.sources.tables import read_table
 FORMS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",  # shorter ones are no cards
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: A character without which a text holds none of the kind.
@@ -37,19 +39,66 @@ DIFFERENT_TEXTS = 3
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """``items`` cut into about as many blocks as each has items.
+
+    A fold copies all that it has gathered at every step. Folding block by block
+    keeps these copies short, so that a text with very many matches takes little
+    longer than its length tells.
+    """
+    size = F.ceil(F.sqrt(F.size(items))).cast("int")
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.greatest(size, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda start: F.slice(items, start, size))
+
+
 def located(text: Column, pattern: str) -> Column:
     """[(start, end, value)] of every match in ``text``, in code points, from the lengths of what lies between."""
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    none = F.array().cast(_SPANS)
+
+    def state(at: Column, spans: Column) -> Column:
+        return F.struct(at.alias("at"), spans.alias("spans")).cast(f"struct<at:int,spans:{_SPANS}>")
 
     def add(so_far: Column, part: Column) -> Column:
-        start = so_far["at"] + F.length(part["gap"])
+        start = so_far["at"] + part["gap"]
         end = start + F.length(part["match"])
         span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("value"))
-        return F.when(part["match"].isNull(), so_far).otherwise(
-            F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans")))
+        return F.when(part["match"].isNull(), so_far).otherwise(state(end, F.concat(so_far["spans"], F.array(span))))
+
+    def add_block(so_far: Column, block: Column) -> Column:
+        return F.aggregate(block, state(so_far["at"], none), add, lambda found: state(found["at"], F.concat(so_far["spans"], found["spans"])))
+
+    return _bound(parts, lambda found: F.aggregate(_blocks(found), state(F.lit(0), none), add_block, lambda so_far: so_far["spans"]))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")).cast(f"struct<at:int,spans:{_SPANS}>")
-    return F.aggregate(parts, nothing, add, lambda so_far: so_far["spans"])
+
+def replaced(text: Column, spans: Column, put: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with the sorted ``spans`` replaced by ``put(span, start)``.
+
+    Where spans overlap, a later one replaces, from ``start`` on, only what earlier ones have left.
+    """
+    def state(at: Column, pieces: Column) -> Column:
+        return F.struct(at.alias("at"), pieces.alias("pieces")).cast("struct<at:int,pieces:array<string>>")
+
+    def add_block(so_far: Column, block: Column) -> Column:
+        begin = so_far["at"]
+
+        def add(own: Column, span: Column, near: Column) -> Column:
+            start = F.greatest(span["start"], own["at"])
+            piece = F.concat(F.substring(near, own["at"] - begin + 1, start - own["at"]), put(span, start))
+            return F.when(span["end"] <= own["at"], own).otherwise(state(span["end"], F.concat(own["pieces"], F.array(piece))))
+
+        end = F.array_max(F.transform(block, lambda span: span["end"]))
+        return _bound(F.substring(text, begin + 1, F.greatest(end - begin, F.lit(0))), lambda near: F.aggregate(
+            block, state(begin, F.array()), lambda own, span: add(own, span, near),
+            lambda own: state(own["at"], F.concat(so_far["pieces"], F.array(F.array_join(own["pieces"], ""))))))
+
+    return _bound(spans, lambda found: F.aggregate(_blocks(found), state(F.lit(0), F.array()), add_block, lambda so_far: F.concat(
+        F.array_join(so_far["pieces"], ""), F.substring(text, so_far["at"] + 1, F.length(text)))))
 
 
 def _luhn(digits: Column) -> Column:
@@ -85,16 +134,9 @@ def identifiers(text: Column) -> Column:
 
 def _outside(text: Column, spans: Column) -> Column:
     """``text`` with every character in ``spans`` replaced by a space, so that all other positions stay."""
-    def add(so_far: Column, span: Column) -> Column:
-        start = F.greatest(span["start"], so_far["at"])
-        piece = F.concat(F.substring(text, so_far["at"] + 1, start - so_far["at"]), F.repeat(F.lit(" "), span["end"] - start))
-        return F.when(span["end"] <= so_far["at"], so_far).otherwise(
-            F.struct(span["end"].alias("at"), F.concat(so_far["pieces"], F.array(piece)).alias("pieces")))
-
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces")).cast("struct<at:int,pieces:array<string>>")
     places = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(places, nothing, add, lambda s: F.concat(
-        F.array_join(s["pieces"], ""), F.substring(text, s["at"] + 1, F.length(text)))))
+    return F.when(F.size(spans) == 0, text).otherwise(
+        replaced(text, places, lambda span, start: F.repeat(F.lit(" "), span["end"] - start)))
 
 
 def _words(text: Column) -> Column:
@@ -108,8 +150,8 @@ def _revealing_terms(found: DataFrame, words: DataFrame, rows: int) -> DataFrame
     identifier's, so more frequent terms are left out before terms and
     identifiers of a text are paired.
     """
-    held = (found.select("row", F.explode(F.array_distinct(F.transform("identifiers", lambda s: F.struct(
-        s["kind"].alias("kind"), s["value"].alias("value"))))).alias("i")).groupBy("row", "i").agg(F.count("*").alias("n")))
+    values = F.transform("identifiers", lambda s: F.concat(s["kind"], F.lit(":"), s["value"]))
+    held = found.select("row", F.explode(F.array_distinct(values)).alias("i")).groupBy("row", "i").agg(F.count("*").alias("n"))
     information = -F.log2(F.col("documents") / rows)
     least = F.pow(F.lit(2.0), (DISCLOSURE - 1) * information)  # share of a term's texts that must hold the identifier
     known = (held.groupBy("i").agg(F.sum("n").alias("documents"), F.count_distinct("row.text_key").alias("texts"))
@@ -167,15 +209,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
     joined = docs.join(found, F.xxhash64(F.coalesce(docs["text"], F.lit(""))).eqNullSafe(F.col("_key"))
                        & docs["doc_id"].eqNullSafe(F.col("_id")), "left")
 
-    def add(so_far: Column, span: Column) -> Column:
-        start = F.greatest(span["start"], so_far["at"])
-        piece = F.concat(F.substring(F.col("text"), so_far["at"] + 1, start - so_far["at"]), F.lit("<"), span["kind"], F.lit(">"))
-        return F.when(span["end"] <= so_far["at"], so_far).otherwise(
-            F.struct(span["end"].alias("at"), F.concat(so_far["pieces"], F.array(piece)).alias("pieces")))
-
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces")).cast("struct<at:int,pieces:array<string>>")
-    masked = F.aggregate("_spans", nothing, add, lambda s: F.concat(
-        F.array_join(s["pieces"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    masked = replaced(F.col("text"), F.col("_spans"), lambda span, start: F.concat(F.lit("<"), span["kind"], F.lit(">")))
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)
     return joined.withColumn("text", text).select(*docs.columns)
 
