@@ -50,6 +50,13 @@ def parse_utc_time(text: Column) -> Column:
     return F.when(text.rlike(UTC_TIME), ts)
 
 
+def parse_utc_text(text: Column) -> Column:
+    """A timestamp from UTC text 'YYYY-MM-DD HH:MM:SS', with up to six decimals of a second; null for any other text."""
+    form = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?)$"
+    parts = [F.regexp_extract(text, form, i).try_cast("decimal(8,6)" if i == 6 else "int") for i in range(1, 7)]
+    return F.try_make_timestamp(*parts, F.lit("UTC"))
+
+
 def decimal_integer(text: Column) -> Column:
     """A bigint from decimal-integer text; null when the text is not one or does not fit."""
     return F.when(text.rlike(DECIMAL_INTEGER), text.try_cast("bigint"))

@@ -10,6 +10,7 @@ jobs then load nothing, and ``keyed_events_job`` adds its deliveries to that tab
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from roadlake.functions.columns import (
     ROW_KEY, composite_key, contains_ignore_case, replace_value, utc_text,
 )
-from roadlake.functions.parsing import parse_utc_time
+from roadlake.functions.parsing import parse_utc_text
 from roadlake.sources import keyed
-from roadlake.sources.csv_folder import CSV_READ_OPTIONS
+from roadlake.sources.csv_folder import CSV_READ_OPTIONS, list_csv_files
 from roadlake.sources.tables import read_table
 from roadlake.session import new_work_dir
 
@@ -37,7 +38,7 @@ def prepare_delivery(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def new_event_table(spark: SparkSession, warehouse_dir: str | None = None,
-                    name: str | None = None, buckets: int | None = None) -> keyed.KeyedTable:
+                    name: str | None = None, buckets: int | None = None, version: str | None = None) -> keyed.KeyedTable:
     """Declare (not yet create) an event table in a fresh database under ``warehouse_dir``.
 
     It gets as many buckets as the session has shuffle partitions, unless told otherwise.
@@ -47,7 +48,7 @@ def new_event_table(spark: SparkSession, warehouse_dir: str | None = None,
     db = f"fleet_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/{db}.db'")
     return keyed.event_table(name or f"{db}.dangerous_driving", location=f"{root}/{db}.db/dangerous_driving",
-                             buckets=buckets)
+                             buckets=buckets, version=version)
 
 
 def open_event_table(spark: SparkSession, name: str) -> keyed.KeyedTable:
@@ -59,15 +60,33 @@ def open_event_table(spark: SparkSession, name: str) -> keyed.KeyedTable:
 def read_event_files(spark: SparkSession, path: str) -> DataFrame:
     """Typed event rows of a CSV file or folder whose header names the event columns; times are UTC text.
 
-    A line or value that does not fit fails the job that reads it, so no cell is lost unseen.
+    A line or value that does not fit, or a header without one of the columns,
+    fails the job that reads it, so no cell is lost unseen. Empty text counts as null.
     """
     schema = ", ".join(f"{name} {kind}" for name, kind in keyed.EVENT_COLUMN_TYPES)
     rows = spark.read.options(**CSV_READ_OPTIONS, mode="FAILFAST", enforceSchema="false").schema(schema).csv(path)
-    text, time = F.col("eventTime"), parse_utc_time(F.col("eventTime"))
+    rows = rows.select(*[F.nullif(c, F.lit("")).alias(c) if kind == "string" else F.col(c) for c, kind in keyed.EVENT_COLUMN_TYPES])
+    text, time = F.col("eventTime"), parse_utc_text(F.col("eventTime"))
     wrong = F.raise_error(F.concat(F.lit("not a UTC time: "), text)).cast("timestamp")
     return rows.withColumn("eventTime", F.when(text.isNotNull() & time.isNull(), wrong).otherwise(time))
 
 
+def event_file_number(file_name: str) -> int:
+    """The delivery that a file holds: 0 for the first file, else the number at the end of the name."""
+    found = re.search(r"([0-9]+)\.csv$", file_name)
+    return int(found[1]) if found else 0
+
+
+def load_event_files(spark: SparkSession, landing: str, table: keyed.KeyedTable) -> None:
+    """Upsert every event file of ``landing`` as its own delivery, in the order of the numbers in their names."""
+    files = sorted((event_file_number(name), path) for name, path in list_csv_files(spark, landing))
+    if len({number for number, _ in files}) < len(files):
+        raise ValueError(f"two event files in {landing} have the same number")
+    keyed.create_keyed_table(spark, table)
+    for number, path in files:
+        keyed.upsert(spark, table, prepare_delivery(read_event_files(spark, path)), number)
+
+
 def update_batches(updates: DataFrame) -> list[int]:
     """Delivery numbers present in the updates (a handful of small integers)."""
     return sorted(r[0] for r in updates.select("batch").distinct().collect())
@@ -104,6 +123,39 @@ def _loaded_table(spark: SparkSession, folder: str, through: int | None = None,
     return table
 
 
+def take_in(spark: SparkSession, table: keyed.KeyedTable, offered: dict[int, DataFrame]) -> DataFrame:
+    """Apply the ``offered`` deliveries that the table doesn't hold yet, in order, and report what each one changed.
+
+    A run that broke off is repeated as it is: a delivery counts as held only
+    when it was written completely, and writing it again replaces its own rows.
+    """
+    held, report = keyed.held_deliveries(spark, table), []
+    for batch in sorted(offered):
+        if batch in held:
+            report.append((batch, "skipped", None, None, None))
+        else:
+            keyed.upsert(spark, table, prepare_delivery(offered[batch]), batch)
+            report.append((batch, "applied", *keyed.delivery_changes(spark, table, batch).first()))
+    return spark.createDataFrame(report, "batch int, status string, new_keys bigint, changed_keys bigint, unchanged_keys bigint")
+
+
+def keyed_resume_deliveries(spark: SparkSession, folder: str, n: int = 6, warehouse_dir: str | None = None) -> DataFrame:
+    """A table that holds deliveries 0 to ``n`` is opened by its name and offered all; what each delivery changed."""
+    loaded = _loaded_table(spark, folder, through=n, warehouse_dir=warehouse_dir, one_by_one=True)
+    updates = read_table(spark, folder, "event_updates")
+    offered = {0: read_table(spark, folder, "driving_events")} | {b: updates.where(F.col("batch") == b) for b in update_batches(updates)}
+    return take_in(spark, open_event_table(spark, loaded.name), offered)
+
+
+def keyed_validity_periods(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
+    """From when to when each version of an event's row was valid, stored as a table beside the keyed one."""
+    table = _loaded_table(spark, folder, warehouse_dir=warehouse_dir)
+    periods = keyed.validity_periods(spark, table, read_table(spark, folder, "event_deliveries"))
+    name = f"{table.name}_periods"
+    periods.write.bucketBy(table.buckets, table.key).sortBy(table.key).format("parquet").saveAsTable(name)
+    return spark.table(name)
+
+
 def keyed_batches_apply(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """All deliveries applied in order, each as its own upsert; the table's current rows."""
     return keyed.scan(spark, _loaded_table(spark, folder, warehouse_dir=warehouse_dir, one_by_one=True))
@@ -277,3 +329,20 @@ FROM seq
 WHERE batch >= 1 AND (v IS NOT NULL OR d IS NOT NULL)
   AND ((v IS NOT NULL AND (old_v IS NULL OR old_v <> v)) OR (d IS NOT NULL AND (old_d IS NULL OR old_d <> d)))
 """
+
+# What each delivery after the sixth changed, from the last value before it of every cell.
+KEYED_RESUME_DELIVERIES_SQL = _DELIVERIES + """,
+rows AS (SELECT DISTINCT * FROM deliveries),
+seen AS (
+  SELECT *, row_number() OVER w AS place, """ + ", ".join(f"last({c} IGNORE NULLS) OVER before AS old_{c}" for c in EVENT_FIELDS) + """
+  FROM rows
+  WINDOW w AS (PARTITION BY driverId, eventId ORDER BY batch),
+         before AS (PARTITION BY driverId, eventId ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+told AS (SELECT *, """ + " OR ".join(f"({c} IS NOT NULL AND {c} IS DISTINCT FROM old_{c})" for c in EVENT_FIELDS) + """ AS differs FROM seen)
+SELECT CAST(batch AS INTEGER) AS batch, CASE WHEN batch <= 6 THEN 'skipped' ELSE 'applied' END AS status,
+       CASE WHEN batch > 6 THEN count(*) FILTER (WHERE place = 1) END AS new_keys,
+       CASE WHEN batch > 6 THEN count(*) FILTER (WHERE place > 1 AND differs) END AS changed_keys,
+       CASE WHEN batch > 6 THEN count(*) FILTER (WHERE place > 1 AND NOT differs) END AS unchanged_keys
+FROM told GROUP BY batch
+"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -80,6 +82,22 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def partition_overwrite(spark: SparkSession) -> Iterator[None]:
+    """Within this block, a table insert that overwrites replaces only the partitions it has rows for.
+
+    The writer's own option does not reach a table insert, only the session's setting does.
+    New partitions replace the old ones when all tasks have ended, so a failed insert changes nothing.
+    """
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(mode, before)
+
+
 def session_time_zone(spark: SparkSession | None = None) -> str:
     spark = spark or SparkSession.active()
     return spark.conf.get("spark.sql.session.timeZone")

@@ -16,6 +16,15 @@ Reads
     the key, the per-key aggregation reads each bucket locally with no
     shuffle, and a point lookup prunes to one bucket and pushes the key
     filter into the Parquet scan.
+
+Order
+    Deliveries count in the order of their numbers. A table with a ``version``
+    column instead orders rows by it, cell by cell, whatever delivery brought
+    them; so rows of a stream end up the same however they were grouped.
+
+Record
+    The table's properties name the deliveries it holds, and the last one that
+    compaction has folded away.
 """
 
 from __future__ import annotations
@@ -28,14 +37,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlake.session import ensure_checkpoint_dir
+from roadlake.session import ensure_checkpoint_dir, partition_overwrite
 
 log = logging.getLogger(__name__)
 
 BATCH = "batch"
 # Corrections of a delivery have numbers from 1 and come after it; the delivery itself is 0.
 CORRECTION = "correction"
-_COMPACTED = "compacted_through"
+_COMPACTED, _HELD = "compacted_through", "deliveries_held"
 _TYPE_NAMES = {"int": "int", "integer": "int", "bigint": "bigint", "long": "bigint",
                "double": "double", "float": "double", "string": "string", "boolean": "boolean"}
 
@@ -58,13 +67,14 @@ class MappedColumn:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A keyed table: catalog name, key column, column mapping and bucket count."""
+    """A keyed table: catalog name, key column, column mapping, bucket count and the column that orders rows, if any."""
 
     name: str
     columns: tuple[MappedColumn, ...]
     key: str = "rowkeyid"
     buckets: int = 64
     location: str | None = None
+    version: str | None = None
 
     def __post_init__(self) -> None:
         seen: dict[str, str] = {}
@@ -110,9 +120,12 @@ EVENT_COLUMN_TYPES = (
 )
 
 
-def event_table(name: str, location: str | None = None, buckets: int = 64, family: str = "cf") -> KeyedTable:
+def event_table(name: str, location: str | None = None, buckets: int = 64, family: str = "cf",
+                version: str | None = None) -> KeyedTable:
+    """The event table; ``version`` names one more column, of text that sorts rows from old to new."""
     cols = tuple(MappedColumn(n, family, n, t) for n, t in EVENT_COLUMN_TYPES)
-    return KeyedTable(name, cols, key="rowkeyid", buckets=buckets, location=location)
+    order = (MappedColumn(version, "order", version, "string"),) if version else ()
+    return KeyedTable(name, cols + order, key="rowkeyid", buckets=buckets, location=location, version=version)
 
 
 def create_keyed_table(spark: SparkSession, table: KeyedTable) -> bool:
@@ -156,7 +169,7 @@ def _checked_delivery(table: KeyedTable, df: DataFrame, by_batch: bool = False)
     cells = F.struct(*[c.ref for c in table.columns])
     # The aggregation combines repeated rows map-side, so even a huge group of
     # copies shrinks before the shuffle.
-    keys = [table.key, BATCH] if by_batch else [table.key]
+    keys = [table.key, *([BATCH] if by_batch else []), *([table.column(table.version).ref] if table.version else [])]
     per_key = stored.groupBy(*keys).agg(F.min(cells).alias("lo"), F.max(cells).alias("hi"))
     key = F.col(table.key)
     guarded_key = (
@@ -174,10 +187,31 @@ def _checked_delivery(table: KeyedTable, df: DataFrame, by_batch: bool = False)
     return checked.repartition(table.buckets, table.key)
 
 
+def table_properties(spark: SparkSession, table: KeyedTable) -> dict[str, str]:
+    return {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect()}
+
+
 def compacted_through(spark: SparkSession, table: KeyedTable) -> int:
     """The last delivery folded into a snapshot, or -1."""
-    found = spark.sql(f"SHOW TBLPROPERTIES {table.name}").where(F.col("key") == _COMPACTED).first()
-    return int(found["value"]) if found else -1
+    return int(table_properties(spark, table).get(_COMPACTED, -1))
+
+
+def held_deliveries(spark: SparkSession, table: KeyedTable) -> set[int]:
+    """Numbers of the deliveries that the table has taken in completely, as recorded with it."""
+    held: set[int] = set()
+    for part in filter(None, table_properties(spark, table).get(_HELD, "").split(",")):
+        first, _, last = part.partition("-")
+        held.update(range(int(first), int(last or first) + 1))
+    return held
+
+
+def _record(spark: SparkSession, table: KeyedTable, batches: set[int]) -> None:
+    """Add ``batches`` to the record, which lists runs of numbers such as 0-12."""
+    held = sorted(held_deliveries(spark, table) | batches)
+    starts = [b for b in held if b - 1 not in held]
+    ends = [b for b in held if b + 1 not in held]
+    text = ",".join(f"{a}-{b}" if b > a else str(a) for a, b in zip(starts, ends))
+    spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ('{_HELD}' = '{text}')")
 
 
 def upsert(spark: SparkSession, table: KeyedTable, df: DataFrame, batch: int) -> None:
@@ -192,6 +226,8 @@ def upsert(spark: SparkSession, table: KeyedTable, df: DataFrame, batch: int) ->
         log.warning("delivery %s of %s is part of the snapshot; skipped", batch, table.name)
         return
     _write_part(spark, table, df, batch, 0)
+    if int(batch) not in held_deliveries(spark, table):
+        _record(spark, table, {int(batch)})
 
 
 def _write_part(spark: SparkSession, table: KeyedTable, df: DataFrame, batch: int, correction: int) -> None:
@@ -217,14 +253,9 @@ def upsert_many(spark: SparkSession, table: KeyedTable, df: DataFrame, batch_col
     rows = rows.where(F.col(BATCH) > compacted_through(spark, table))
     checked = _checked_delivery(table, rows, by_batch=True)
     ordered = checked.select(table.key, *[c.stored for c in table.columns], BATCH, F.lit(0).alias(CORRECTION))
-    # The writer's own option does not reach a table insert; only the session's setting keeps other deliveries.
-    mode = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(mode)
-    spark.conf.set(mode, "dynamic")
-    try:
+    with partition_overwrite(spark):
         ordered.write.insertInto(table.name, overwrite=True)
-    finally:
-        spark.conf.set(mode, before)
+    _record(spark, table, set(deliveries(spark, table)))
 
 
 def _parts(spark: SparkSession, table: KeyedTable) -> list[tuple[int, int]]:
@@ -239,17 +270,43 @@ def deliveries(spark: SparkSession, table: KeyedTable) -> list[int]:
 
 
 def scan(spark: SparkSession, table: KeyedTable, as_of: int | None = None) -> DataFrame:
-    """One current, typed row per key; with ``as_of``, the table as it stood after that delivery."""
+    """One current, typed row per key; with ``as_of``, the table as it stood after that delivery.
+
+    A delivery older than the snapshot that compaction has made is refused: its rows are gone.
+    """
     stored = spark.table(table.name)
     if as_of is not None:
+        _check_not_folded(spark, table, int(as_of))
         stored = stored.where(F.col(BATCH) <= F.lit(int(as_of)))
-    latest = [
-        F.max_by(c.ref, F.when(c.ref.isNotNull(), F.struct(BATCH, CORRECTION))).alias(c.name) for c in table.columns
-    ]
+    order = F.struct(*([table.column(table.version).ref] if table.version else []), BATCH, CORRECTION)
+    latest = [F.max_by(c.ref, F.when(c.ref.isNotNull(), order)).alias(c.name) for c in table.columns]
     current = stored.groupBy(table.key).agg(*latest)
     return current.select(table.key, *[F.col(c.name).cast(c.type) for c in table.columns])
 
 
+def _check_not_folded(spark: SparkSession, table: KeyedTable, batch: int) -> None:
+    if batch < (folded := compacted_through(spark, table)):
+        raise ValueError(f"{table.name} no longer tells deliveries up to {folded} apart; delivery {batch} cannot be read by itself")
+
+
+def delivery_changes(spark: SparkSession, table: KeyedTable, batch: int) -> DataFrame:
+    """One row with new_keys, changed_keys and unchanged_keys of a stored delivery, held against the rows just before it.
+
+    A key is changed if a cell that the delivery supplies differs from the
+    stored one. Both sides are read bucket by bucket, so nothing is shuffled
+    but the three counts.
+    """
+    delivered = spark.table(table.name).where((F.col(BATCH) == batch) & (F.col(CORRECTION) == 0))
+    before = scan(spark, table, as_of=batch - 1).withColumn("_known", F.lit(True))
+    differs = F.lit(False)
+    for c in table.columns:
+        differs = differs | (c.ref.isNotNull() & ~c.ref.eqNullSafe(F.col(f"_before.{c.name}")))
+    known = F.col("_before._known").isNotNull()
+    cells = before.select(table.key, F.struct("_known", *[c.name for c in table.columns]).alias("_before"))
+    return delivered.join(cells, table.key, "left").agg(
+        F.count_if(~known).alias("new_keys"), F.count_if(known & differs).alias("changed_keys"), F.count_if(known & ~differs).alias("unchanged_keys"))
+
+
 def lookup(spark: SparkSession, table: KeyedTable, key_value: str) -> DataFrame:
     """The current row of one key (zero or one row); the key filter reaches the Parquet scan."""
     return scan(spark, table).where(F.col(table.key) == F.lit(key_value))
@@ -282,11 +339,17 @@ def changed_cells(spark: SparkSession, table: KeyedTable, first_batch: int = 1)
     """Every cell a delivery (from ``first_batch`` on) changed, with old and new values as text.
 
     A cell changes when the delivered value is non-null and differs from the
-    value the table held just before that delivery. The window per key spans
-    only that key's deliveries, and the bucketed layout avoids a shuffle.
+    value the table held just before that delivery. Corrections count as part of
+    the delivery they belong to. The window per key spans only that key's
+    deliveries, and the bucketed layout avoids a shuffle. Deliveries folded into a
+    snapshot can't be listed any more and are refused.
     """
+    _check_not_folded(spark, table, first_batch - 1)
     stored = spark.table(table.name)
-    before = Window.partitionBy(table.key).orderBy(BATCH, CORRECTION).rowsBetween(Window.unboundedPreceding, -1)
+    if any(correction for _, correction in _parts(spark, table)):
+        corrected = [F.max_by(c.ref, F.when(c.ref.isNotNull(), F.col(CORRECTION))).alias(c.stored) for c in table.columns]
+        stored = stored.groupBy(table.key, BATCH).agg(*corrected)
+    before = Window.partitionBy(table.key).orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
     with_prev = stored.select(
         table.key, F.col(BATCH).alias("batch"),
         *[c.ref.alias(f"new_{i}") for i, c in enumerate(table.columns)],
@@ -330,3 +393,30 @@ def compact(spark: SparkSession, table: KeyedTable, through: int | None = None)
             _write_part(spark, table, snapshot.limit(0), batch, correction)
             spark.sql(f"ALTER TABLE {table.name} DROP IF EXISTS PARTITION ({BATCH} = {batch}, {CORRECTION} = {correction})")
     return upto
+
+
+def validity_periods(spark: SparkSession, table: KeyedTable, arrivals: DataFrame) -> DataFrame:
+    """(valid_from, valid_to, key and columns): each key's row for every stretch of time in which it stayed the same.
+
+    ``arrivals`` (batch, delivered_at) tells when deliveries came; later ones
+    must have higher numbers. ``valid_to`` is null for the current row.
+    Deliveries of one moment make one change, and those without an arrival
+    never took effect. The windows span a key's deliveries and follow the buckets.
+    """
+    _check_not_folded(spark, table, 0)
+    # One row for each delivery, as few as the table has partitions.
+    came = F.broadcast(arrivals.groupBy(F.col("batch").alias(BATCH)).agg(F.min("delivered_at").alias("valid_from")))
+    in_order = Window.partitionBy(table.key).orderBy(BATCH, CORRECTION)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    row = F.struct(*[F.last(c.ref, ignorenulls=True).over(so_far).alias(c.name) for c in table.columns])
+    states = spark.table(table.name).join(came, BATCH).select(
+        table.key, BATCH, CORRECTION, "valid_from", row.alias("row"), F.lead("valid_from").over(in_order).alias("next"))
+    last_of_moment = states.where(~F.col("next").eqNullSafe(F.col("valid_from")))
+    changed = last_of_moment.withColumn("before", F.lag("row").over(in_order)).where(~F.col("row").eqNullSafe(F.col("before")))
+    return changed.select("valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), table.key, "row.*")
+
+
+def rows_at(periods: DataFrame, wanted: DataFrame, key: str = "rowkeyid") -> DataFrame:
+    """The row of every key and time in ``wanted`` (key, time), from stored validity periods; none before a key's first."""
+    during = (F.col("time") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("time") < F.col("valid_to")))
+    return wanted.join(periods, key).where(during)
