@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.functions import columns as C
-from roadlake.operators import analytics, approx, feed, graph, models, quality, reports, weeks
+from roadlake.operators import analytics, approx, feed, graph, models, quality, reports, safety, weeks
 from roadlake.sources.csv_folder import check_unique_table_names, with_dataset_names
 from roadlake.session import new_work_dir
 from roadlake.sources.tables import read_table
@@ -41,6 +41,23 @@ def project_qualified(spark: SparkSession, folder: str) -> DataFrame:
     return reports.project_qualified(_t(spark, folder, "drivers"), _t(spark, folder, "timesheet"))
 
 
+# Safety -------------------------------------------------------------------
+
+def events_nearby(spark: SparkSession, folder: str, km: float = 1.0) -> DataFrame:
+    """For each dangerous event with a position, how many others happened at most ``km`` away."""
+    return safety.events_nearby(_t(spark, folder, "driving_events"), km)
+
+
+def driver_group_safety(spark: SparkSession, folder: str) -> DataFrame:
+    """Dangerous events per 1000 miles by certificate, wage plan and home city of the drivers."""
+    return safety.driver_group_safety(*(_t(spark, folder, name) for name in ("drivers", "driving_events", "timesheet")))
+
+
+def unknown_driver_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Which listed driver an event with an unknown driver id may belong to, by name."""
+    return safety.unknown_driver_names(_t(spark, folder, "driving_events"), _t(spark, folder, "drivers"))
+
+
 # Event reports and transforms -------------------------------------------
 
 def route_report(spark: SparkSession, folder: str, city: str = "Los Angeles") -> DataFrame:

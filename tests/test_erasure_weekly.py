@@ -97,3 +97,13 @@ def test_a_failed_write_changes_nothing(spark, table, tmp_path):
     with partition_overwrite(spark), pytest.raises(Exception, match="broken off"):
         rows.write.insertInto(table, overwrite=True)
     assert spark.table(table).count() == 1
+
+
+def test_files_whose_names_differ_in_case_do_not_land(spark, tmp_path):
+    from roadlake.sources import csv_folder
+
+    (tmp_path / "in").mkdir()
+    for name in ("Trips", "trips", "other"):
+        (tmp_path / "in" / f"{name}.csv").write_text("a\n1\n")
+    status = csv_folder.land_raw(spark, str(tmp_path / "in"), str(tmp_path / "raw")).collect()
+    assert {r.file_name: r.status for r in status} == {"Trips.csv": "failed", "trips.csv": "failed", "other.csv": "ok"}
