@@ -212,13 +212,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Documents without words link with nothing; rows without a doc_id are
     returned without a component.
     """
+    return _grouped_texts(docs).drop("text_key")
+
+
+def _grouped_texts(docs: DataFrame) -> DataFrame:
+    """The result of near_duplicate_groups with ``text_key``, which tells apart rows that share a doc_id."""
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     keyed = keyed.withColumn("text_key", F.xxhash64("text"))
     n_words = keyed.select(F.sum(F.length("text"))).first()[0] or 0
     common = common_shingles(keyed, n_words // 6)
     sets = stored(keyed.mapInArrow(_sets(common), "doc_id long, text_key long, n_shingles long, node long, signatures array<long>"),
                   "shingle-sets")
-    members = sets.select("doc_id", "n_shingles", "node")
+    members = sets.select("doc_id", "text_key", "n_shingles", "node")
 
     placed = sets.where("node is not null").select("node", F.explode("signatures").alias("signature")).distinct()
     bucket = Window.partitionBy("signature")
@@ -243,16 +248,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rooted = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("lowest"))
     return rooted.join(lowest, "root", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id")).alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id")).alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with the row of the smallest doc_id left of each near-duplicate group, all columns unchanged.
 
-    Rows without a doc_id stay.
+    Rows without a doc_id stay, and so does a row that only shares its doc_id with a near copy.
     """
-    dropped = near_duplicate_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    copies = _grouped_texts(docs).where("doc_id <> component_id").select("doc_id", "text_key")
+    same_text = F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == copies["text_key"]
+    return docs.join(copies, (docs["doc_id"] == copies["doc_id"]) & same_text, "left_anti")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
