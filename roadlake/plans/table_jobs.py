@@ -53,11 +53,6 @@ def driver_group_safety(spark: SparkSession, folder: str) -> DataFrame:
     return safety.driver_group_safety(*(_t(spark, folder, name) for name in ("drivers", "driving_events", "timesheet")))
 
 
-def unknown_driver_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Which listed driver an event with an unknown driver id may belong to, by name."""
-    return safety.unknown_driver_names(_t(spark, folder, "driving_events"), _t(spark, folder, "drivers"))
-
-
 # Event reports and transforms -------------------------------------------
 
 def route_report(spark: SparkSession, folder: str, city: str = "Los Angeles") -> DataFrame:
