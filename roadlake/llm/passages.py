@@ -156,8 +156,9 @@ def repeated_windows(pieces: DataFrame) -> DataFrame:
 
     single = stored(pieces.join(large, "prefix", "left_semi").select("doc_id", "text_key", "start", "words")
                     .mapInArrow(_suffixes, "doc_id long, text_key long, first long, name long, other long"), "suffixes")
-    nodes = single.groupBy("name", "other").agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest")).where("largest > smallest")
-    # Written out at once, so that a node with very many suffixes can be split where they meet its row.
+    # Both are written out by themselves, so that a node with very many suffixes can be split where they meet its row.
+    nodes = stored(single.groupBy("name", "other").agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
+                   .where("largest > smallest"), "shared-nodes")
     later = stored(single.join(nodes, ["name", "other"]).where("doc_id > smallest").select("doc_id", "text_key", "first"), "later-suffixes")
     return runs.union(later.select("doc_id", "text_key", "first", F.col("first").alias("last")))
 
