@@ -71,3 +71,11 @@ def test_event_files_load_in_number_order(spark, tmp_path):
     with pytest.raises(Exception):
         keyed_jobs.load_event_files(spark, str(tmp_path), table)
     assert spark_rows(keyed.scan(spark, table)) == [tuple(row)]
+
+
+def test_the_table_at_a_time_holds_what_had_arrived(spark, small, tmp):
+    arrivals = dict(sorted((r.batch, r.delivered_at) for r in spark.read.parquet(f"{small}/event_deliveries.parquet").collect()))
+    table = keyed_jobs._loaded_table(spark, small, warehouse_dir=tmp)
+    time = arrivals[7].strftime("%Y-%m-%d %H:%M:%S.%f+00:00")
+    got = keyed_jobs.keyed_scan_at_time(spark, small, time=time, warehouse_dir=f"{tmp}/then")
+    assert spark_rows(got) == spark_rows(keyed.scan(spark, table, as_of=7)) != spark_rows(keyed.scan(spark, table, as_of=6))
