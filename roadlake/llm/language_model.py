@@ -1,138 +1,165 @@
 """Scoring documents by cross-entropy difference between a target and a background model.
 
-Both are character trigram models over one vocabulary, smoothed alike. A low
-difference means that a text reads more like the target texts than like the
-corpus at large.
+Both are n-gram models over the bytes of UTF-8, so they share one vocabulary in
+which no character of any script is unknown. The n-grams of all texts are
+counted in a table that grows with the corpus. A low difference means that a
+text reads more like the target texts than like the corpus at large.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlake.llm.common import stored, text_or_empty
+from roadlake.llm.common import stored, text_bytes, text_or_empty
 from roadlake.sources.tables import read_table
 
-#: Characters in the vocabulary. The first two stand for the text's edge and for any other character.
-VOCABULARY = 160
-EDGE, OTHER = 0, 1
-#: Weight of the shorter context in each interpolation, in counts.
+#: Bytes in an n-gram, from the shortest model to the longest. Six hold two characters of most Asian scripts.
+ORDERS = (2, 4, 6)
+LONGEST = ORDERS[-1]
+#: Weight of the shorter n-gram in each interpolation, in counts.
 SMOOTHING = 4.0
-#: Ids, at most, that are sent to every task to pick texts where they are read (under 60 MB). More are joined by a shuffle.
-BROADCAST_IDS = 500_000
-_SLICE = 1 << 19
+#: An n-gram is frequent if it makes up more than one in so many of all. No more than this many can be, at 16 bytes each.
+FREQUENT_SHARE = 1 << 21
+MODELS = ("target", "background")
+_BLOCK = 1 << 20
 
 
-def _points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+def ngrams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(place of the text, n-gram) for each byte of all texts and for each text's end, a block at a time.
 
-
-def _count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0x110000, np.int64)
-    for batch in batches:
-        for text in batch.column(0).to_pylist():
-            found = np.bincount(_points(text))
-            counts[:len(found)] += found
-    kept = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(counts[kept])], ["point", "n"])
-
-
-def shared_vocabulary(texts: DataFrame) -> np.ndarray:
-    """Code points of the most frequent characters over all texts, sorted."""
-    counts = texts.select("text").mapInArrow(_count_characters, "point long, n long").groupBy("point").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "point").limit(VOCABULARY - 2)
-    return np.array(sorted(row.point for row in top.collect()), np.int64)
-
-
-def _numbers(vocabulary: np.ndarray) -> np.ndarray:
-    """The vocabulary number of every code point."""
-    table = np.full(0x110000, OTHER, np.uint8)
-    table[vocabulary] = np.arange(2, len(vocabulary) + 2)
-    return table
-
-
-def trigrams(text: str, numbers: np.ndarray) -> Iterator[np.ndarray]:
-    """Numbers of the trigrams that end at each character and at the text's end, a slice at a time."""
-    last = np.array([EDGE, EDGE])
-    for start in range(0, len(text) + 1, _SLICE):
-        tokens = numbers[_points(text[start:start + _SLICE])].astype(np.int64)
-        tokens = np.concatenate([last, tokens, [EDGE] * (start + _SLICE > len(text))]).astype(np.int64)
-        last = tokens[-2:]
-        yield (tokens[:-2] * VOCABULARY + tokens[1:-1]) * VOCABULARY + tokens[2:]
-
-
-def trigram_counts(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """How often each trigram occurs in all ``texts``. Every task adds up its own before the shuffle."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, counts = _numbers(vocabulary), np.zeros(VOCABULARY ** 3, np.int64)
-        for batch in batches:
-            waiting, n = [], 0
-            for text in batch.column(0).to_pylist():
-                for part in trigrams(text, numbers):
-                    waiting.append(part)
-                    n += len(part)
-                    if n > _SLICE:
-                        np.add.at(counts, np.concatenate(waiting), 1)
-                        waiting, n = [], 0
-            if waiting:
-                np.add.at(counts, np.concatenate(waiting), 1)
-        kept = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(counts[kept])], ["trigram", "n"])
-
-    found = texts.select("text").mapInArrow(run, "trigram long, n long").groupBy("trigram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(VOCABULARY ** 3)
-    counts[found["trigram"].to_numpy(np.int64)] = found["n"]
-    return counts.reshape((VOCABULARY,) * 3)
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """-log2 of each character's chance after the two before it, each order leaning on the shorter one."""
-    chance = np.full(VOCABULARY, 1 / VOCABULARY)
-    for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        chance = (seen + SMOOTHING * chance) / (seen.sum(axis=-1, keepdims=True) + SMOOTHING)
-    return -np.log2(chance).astype(np.float32)
+    An n-gram is a number made of a byte and those before it, with zeros before the text and at its end.
+    """
+    def joined(pieces: list[bytes], places: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        data = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
+        grams = np.zeros(len(data) - LONGEST + 1, np.int64)
+        for k in range(LONGEST):
+            grams = grams << 8 | data[k:len(grams) + k]
+        lengths = np.array([len(piece) - LONGEST + 1 for piece in pieces])
+        # n-grams that reach from one piece into the next are passed over
+        kept = np.arange(lengths.sum()) + np.repeat(np.arange(len(pieces)) * (LONGEST - 1), lengths)
+        return np.repeat(places, lengths), grams[kept]
+
+    pieces, places, size = [], [], 0
+    for place, text in enumerate(texts):
+        whole = bytes(LONGEST - 1) + text + b"\0"
+        for start in range(0, len(text) + 1, _BLOCK):
+            pieces.append(whole[start:start + _BLOCK + LONGEST - 1])
+            places.append(place)
+            size += len(pieces[-1])
+            if size >= _BLOCK:
+                yield joined(pieces, places)
+                pieces, places, size = [], [], 0
+    if pieces:
+        yield joined(pieces, places)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of a task's n-grams, handed on whenever there are very many different ones."""
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
+
+    grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for texts in batches:
+        for _, found in ngrams(text_bytes(texts.column(0))):
+            new, times = np.unique(found, return_counts=True)
+            both, place = np.unique(np.concatenate([grams, new]), return_inverse=True)
+            grams, counts = both, np.bincount(place, np.concatenate([counts, times]), len(both)).astype(np.int64)
+            if len(grams) > 4 * _BLOCK:
+                yield batch()
+                grams, counts = grams[:0], counts[:0]
+    yield batch()
+
+
+def ngram_counts(target: DataFrame, background: DataFrame) -> DataFrame:
+    """(gram, target, background): how often each n-gram of the longest order occurs in either set of texts."""
+    parts = [texts.select("text").mapInArrow(_counted, "gram long, n long")
+             .select("gram", *[(F.col("n") if m == model else F.lit(0).cast("long")).alias(m) for m in MODELS])
+             for model, texts in zip(MODELS, (target, background), strict=True)]
+    return parts[0].union(parts[1]).groupBy("gram").agg(*[F.sum(m).alias(m) for m in MODELS])
+
+
+def losses(counts: DataFrame) -> DataFrame:
+    """(gram, target_loss, background_loss): -log2 of the last byte's chance after the others, in either model.
+
+    Each order leans on the one two bytes shorter, the shortest on equal chances. No key of
+    these joins and windows is hot: 65,536 n-grams at most end alike, and 256 begin alike.
+    """
+    def ending(order: int) -> F.Column:
+        return F.col("gram").bitwiseAND((1 << 8 * order) - 1)
+
+    chances = None
+    for order in ORDERS:
+        found = counts.groupBy(ending(order).alias("gram")).agg(*[F.sum(m).alias(m) for m in MODELS])
+        if chances is None:
+            found = found.select("*", *[F.lit(1 / 256).alias(f"{m}_shorter") for m in MODELS])
+        else:
+            shorter = chances.select(F.col("gram").alias("ending"), *[F.col(f"{m}_chance").alias(f"{m}_shorter") for m in MODELS])
+            found = found.withColumn("ending", ending(order - 2)).join(shorter, "ending")
+        alike = Window.partitionBy(F.shiftright("gram", 8))
+        chances = found.select("gram", *[
+            ((F.col(m) + SMOOTHING * F.col(f"{m}_shorter")) / (F.sum(m).over(alike) + SMOOTHING)).alias(f"{m}_chance") for m in MODELS])
+    return chances.select("gram", *[(-F.log2(f"{m}_chance")).alias(f"{m}_loss") for m in MODELS])
 
 
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens, target_loss, background_loss, difference) in bits per token, for every row of ``docs``.
+    """(doc_id, n_tokens, target_loss, background_loss, difference) in bits per byte, for every row of ``docs``.
 
     The background model counts all of ``docs``, the target model the texts of
-    ``target``. Both tables of losses have a fixed size. A text's end counts as
-    a token, so empty and null texts have a score too. Without target texts,
-    the target model knows nothing and rates all characters alike.
+    ``target``. A text's end counts as a token, so empty and null texts have a
+    score too. Repeated rows, also those that share an id, are scored one by one.
+    Without target texts, the target model knows nothing and rates all bytes alike.
+
+    Losses of frequent n-grams are sent to every task, which adds them up where
+    the texts are read. All others are joined to the table of losses.
     """
     texts = text_or_empty(docs)
-    vocabulary = shared_vocabulary(texts)
-    tables = [losses(trigram_counts(part, vocabulary)).reshape(-1) for part in (text_or_empty(target), texts)]
-    shared = docs.sparkSession.sparkContext.broadcast(np.stack(tables, axis=1))
+    counts = stored(ngram_counts(text_or_empty(target), texts), "ngram-counts")
+    table = stored(losses(counts), "ngram-losses")
+    total = counts.agg(F.sum("background")).first()[0] or 0
+    frequent = table.join(counts.where(F.col("background") > total / FREQUENT_SHARE), "gram", "left_semi").toPandas().sort_values("gram")
+    shared = docs.sparkSession.sparkContext.broadcast((
+        frequent["gram"].to_numpy(np.int64), frequent[[f"{m}_loss" for m in MODELS]].to_numpy(np.float32)))
+    schema = "row long, doc_id long, gram long, n_tokens long, target_loss double, background_loss double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, numbers = shared.value, _numbers(vocabulary)
-
-        def score(parts: Iterable[np.ndarray]) -> tuple[int, float, float, float]:
-            n, total = 0, np.zeros(2)
-            for part in parts:
-                n += len(part)
-                total += table[part].sum(axis=0, dtype=np.float64)
-            return n, total[0] / n, total[1] / n, (total[0] - total[1]) / n
-
+        known, loss = shared.value
+        names = [part.split()[0] for part in schema.split(", ")]
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            scores = [score(trigrams(text, numbers)) for text in batch.column("text").to_pylist()]
-            n, *rest = map(pa.array, zip(*scores, strict=True))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), n, *rest],
-                                             ["doc_id", "n_tokens", "target_loss", "background_loss", "difference"])
-
-    return texts.mapInArrow(run, "doc_id long, n_tokens long, target_loss double, background_loss double, difference double")
+            size = batch.num_rows
+            n, sums = np.zeros(size, np.int64), np.zeros((2, size))
+            for owner, grams in ngrams(text_bytes(batch.column("text"))):
+                n += np.bincount(owner, minlength=size)
+                place = np.searchsorted(known, grams)
+                place[place == len(known)] = 0
+                found = known[place] == grams if len(known) else np.zeros(len(grams), bool)
+                for k in range(2):
+                    sums[k] += np.bincount(owner[found], loss[place[found], k], size)
+                rare = pa.array(grams[~found])
+                none = pa.nulls(len(rare))
+                yield pa.RecordBatch.from_arrays([pa.array(row + owner[~found]), none.cast(pa.int64()), rare, none.cast(pa.int64()),
+                                                  none.cast(pa.float64()), none.cast(pa.float64())], names)
+            yield pa.RecordBatch.from_arrays([pa.array(row + np.arange(size)), batch.column("doc_id").cast(pa.int64()),
+                                              pa.nulls(size, pa.int64()), pa.array(n), *map(pa.array, sums)], names)
+            row += size
+
+    parts = stored(texts.mapInArrow(run, schema), "text-losses")
+    rare = parts.where("gram is not null").select("row", "doc_id", "gram", "n_tokens").join(table, "gram").drop("gram")
+    sums = parts.where("gram is null").drop("gram").unionByName(rare).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n_tokens", "target_loss", "background_loss")])
+    per_token = [(F.col(f"{m}_loss") / F.col("n_tokens")).alias(f"{m}_loss") for m in MODELS]
+    return sums.select("doc_id", "n_tokens", *per_token).withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``ids``. The texts are shuffled only if there are over BROADCAST_IDS ids."""
-    ids = stored(ids.select("doc_id").distinct(), "picked-ids")
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+    """(doc_id, text) of the rows of ``docs`` whose doc_id is in ``ids``, brought together by id at every size."""
+    return docs.select("doc_id", "text").join(ids.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
 
 
 def good_text_scores(spark: SparkSession, folder: str) -> DataFrame:

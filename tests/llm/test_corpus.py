@@ -312,9 +312,7 @@ def test_empty_tables(docs):
     assert secrets.keep_likely_secrets(found, secrets.label_findings(found)).isEmpty()
 
 
-@pytest.mark.parametrize("most", [0, 500_000])
-def test_texts_picked_by_id(spark, monkeypatch, most):
-    monkeypatch.setattr(language_model, "BROADCAST_IDS", most)
+def test_texts_picked_by_id(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None), (2, "b"), (None, "c"), (3, "d")], "doc_id long, text string")
     ids = spark.createDataFrame([(2, 1), (2, 1), (None, 1), (9, 1)], "doc_id long, text long")
     assert sorted(map(tuple, language_model.with_ids(docs, ids).collect()), key=str) == [(2, "b"), (2, None)]
