@@ -25,7 +25,7 @@ LONGEST = ORDERS[-1]
 #: Weight of the shorter n-gram in each interpolation, in counts.
 SMOOTHING = 4.0
 #: An n-gram is frequent if it makes up more than one in so many of all. No more than this many can be, at 16 bytes each.
-FREQUENT_SHARE = 1 << 21
+FREQUENT_SHARE = 1 << 23
 MODELS = ("target", "background")
 _BLOCK = 1 << 20
 
