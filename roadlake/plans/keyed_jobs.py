@@ -20,6 +20,7 @@ from roadlake.functions.columns import (
     ROW_KEY, composite_key, contains_ignore_case, replace_value, utc_text,
 )
 from roadlake.functions.parsing import parse_utc_text
+from roadlake.functions.routes import normalize_city
 from roadlake.sources import keyed
 from roadlake.sources.csv_folder import CSV_READ_OPTIONS, list_csv_files
 from roadlake.sources.tables import read_table
@@ -227,6 +228,30 @@ def correct_route(spark: SparkSession, table: keyed.KeyedTable, key: str = "78|1
     return keyed.update_key(spark, table, key, "routeName", lambda c: replace_value(c, old, new))
 
 
+def one_spelling_per_route(spark: SparkSession, table: keyed.KeyedTable) -> DataFrame:
+    """Give each route of the table the spelling that most of its rows have; (rowkeyid, old_name, new_name) of changed keys.
+
+    Spellings that differ in case or white space only are one route's. Of
+    equally frequent ones the smallest text counts. Only changed keys are
+    written, as a correction of the latest delivery, so a second run finds nothing to do.
+    """
+    current = keyed.scan(spark, table).where("routeName is not null")
+    spellings = current.groupBy("routeName").agg(F.count("*").alias("n")).withColumn("route", normalize_city(F.col("routeName")))
+    standard = spellings.groupBy("route").agg(F.min(F.struct(-F.col("n"), "routeName"))["routeName"].alias("new_name"))
+    renamed = (spellings.join(standard, "route").where("routeName <> new_name")
+               .select(F.col("routeName").alias("old_name"), "new_name"))
+    changed = current.join(renamed, F.col("routeName") == F.col("old_name"))
+    order = [table.version] if table.version else []
+    written = keyed.correct(spark, table, changed.select(table.key, F.col("new_name").alias("routeName"), "old_name", *order))
+    return written.select(table.key, "old_name", F.col("routeName").alias("new_name"))
+
+
+def keyed_route_cleanup(spark: SparkSession, folder: str, warehouse_dir: str | None = None,
+                        table: keyed.KeyedTable | None = None) -> DataFrame:
+    """Every event whose route name was changed to its route's standard spelling, after all deliveries."""
+    return one_spelling_per_route(spark, table or _loaded_table(spark, folder, warehouse_dir=warehouse_dir))
+
+
 def keyed_compact(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """All deliveries applied, then folded into one snapshot delivery; the current rows."""
     table = _loaded_table(spark, folder, warehouse_dir=warehouse_dir)
@@ -298,6 +323,16 @@ KEYED_EVENTS_JOB_SQL = _current_rows_sql(1) + f"""
 SELECT driverName, eventType, eventTime FROM current
 WHERE contains(lower({_CORRECTED_ROUTE}), 'los angeles')"""
 
+KEYED_ROUTE_CLEANUP_SQL = _current_rows_sql() + """,
+spellings AS (
+  SELECT routeName, lower(trim(regexp_replace(routeName, '\\s+', ' ', 'g'))) AS route, count(*) AS n
+  FROM current WHERE routeName IS NOT NULL GROUP BY routeName
+),
+standard AS (SELECT route, routeName AS new_name FROM spellings QUALIFY row_number() OVER (PARTITION BY route ORDER BY n DESC, routeName) = 1)
+SELECT rowkeyid, routeName AS old_name, new_name
+FROM current JOIN spellings USING (routeName) JOIN standard USING (route) WHERE routeName <> new_name
+"""
+
 KEYED_CHANGED_CELLS_SQL = _DELIVERIES + """,
 rows AS (SELECT DISTINCT batch,
     CAST(driverId AS VARCHAR) || '|' || CAST(eventId AS VARCHAR) AS rowkeyid,

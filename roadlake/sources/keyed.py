@@ -312,6 +312,19 @@ def lookup(spark: SparkSession, table: KeyedTable, key_value: str) -> DataFrame:
     return scan(spark, table).where(F.col(table.key) == F.lit(key_value))
 
 
+def correct(spark: SparkSession, table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as one correction of the latest delivery and return them as written.
+
+    Cells that are null or whose column is missing keep their stored values. Without rows nothing is written.
+    """
+    ensure_checkpoint_dir(spark)
+    staged = rows.checkpoint(eager=True)
+    if not staged.isEmpty():
+        batch, correction = _parts(spark, table)[-1]
+        _write_part(spark, table, staged, batch, correction + 1)
+    return staged
+
+
 def update_key(spark: SparkSession, table: KeyedTable, key_value: str, column: str,
                rewrite) -> int:
     """Rewrite one column of one key's current row and write the row back as a correction.
@@ -322,17 +335,11 @@ def update_key(spark: SparkSession, table: KeyedTable, key_value: str, column: s
     later deliveries that supply the cell replace it. The changed row is
     checkpointed first: the write must not read the table it overwrites. Returns the number of rows written.
     """
-    ensure_checkpoint_dir(spark)
     current = lookup(spark, table, key_value)
     changed = (current.withColumn("_new", rewrite(F.col(column)))
                .where(~F.col("_new").eqNullSafe(F.col(column)))
                .withColumn(column, F.col("_new")).drop("_new"))
-    staged = changed.checkpoint(eager=True)
-    n = staged.count()
-    if n:
-        batch, correction = _parts(spark, table)[-1]
-        _write_part(spark, table, staged, batch, correction + 1)
-    return n
+    return correct(spark, table, changed).count()
 
 
 def changed_cells(spark: SparkSession, table: KeyedTable, first_batch: int = 1) -> DataFrame:

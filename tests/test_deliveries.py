@@ -40,6 +40,27 @@ def test_periods_agree_with_the_table_at_every_delivery(spark, small, tmp):
     assert periods.groupBy("rowkeyid", "valid_from").count().where("count > 1").isEmpty()
 
 
+def test_each_route_gets_one_spelling(spark, small, tmp):
+    table = keyed_jobs._loaded_table(spark, small, warehouse_dir=tmp)
+    before = {r.rowkeyid: r.asDict() for r in keyed.scan(spark, table).collect()}
+    changed = keyed_jobs.keyed_route_cleanup(spark, small, table=table)
+    got, want = spark_rows(changed), duck_rows(duck_connection(small), keyed_jobs.KEYED_ROUTE_CLEANUP_SQL)
+    assert got == want and got, diff_rows(got, want)
+    for key, _, name in got:
+        before[key]["routeName"] = name
+    assert {r.rowkeyid: r.asDict() for r in keyed.scan(spark, table).collect()} == before
+    assert keyed_jobs.one_spelling_per_route(spark, table).isEmpty()
+
+
+def test_ties_between_spellings_go_to_the_smallest(spark, tmp):
+    table = new_event_table(spark, tmp, buckets=2)
+    keyed.create_keyed_table(spark, table)
+    names = ["a to b", "A to b", " a  to\tB", None, "", " ", "other"]
+    keyed.upsert(spark, table, prepare_delivery(rows(spark, [(k, 1, "n", name) for k, name in enumerate(names)])), 0)
+    changed = sorted(map(tuple, keyed_jobs.one_spelling_per_route(spark, table).collect()))
+    assert changed == [("1|0", "a to b", " a  to\tB"), ("1|1", "A to b", " a  to\tB"), ("1|5", " ", "")]
+
+
 def test_old_versions_are_refused_after_compaction(spark, tmp):
     table = new_event_table(spark, tmp, buckets=2)
     keyed.create_keyed_table(spark, table)
