@@ -12,6 +12,7 @@ losing or repeating a record.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlake.functions.columns import json_payload, payload_text
@@ -56,3 +57,25 @@ def start_archiver(spark: SparkSession, topic: Topic, archive: str, checkpoint:
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return spark.read.schema("value string").json(archive)
+
+
+def start_reconciliation(published: DataFrame, archived: DataFrame, report: str, checkpoint: str, within: str = "1 hour",
+                         disorder: str = "12 hours", trigger: dict | None = None) -> StreamingQuery:
+    """Report each published message that doesn't have exactly one archived copy ``within`` the given time.
+
+    ``published`` (partition, offset, timestamp) and ``archived`` (partition,
+    offset, archived_at) are streams. Rows may come out of time order by up to
+    ``disorder``. A message is judged, and forgotten, when both streams have
+    moved on by that much, so the state holds only the latest hours however long
+    the relay runs. While a topic is silent, a message sent now and then as a
+    sign of life, and archived like any other, lets the last ones be judged.
+    """
+    sent = published.select("partition", "offset", F.col("timestamp").alias("published_at")).withWatermark("published_at", disorder)
+    copies = archived.select(F.col("partition").alias("_partition"), F.col("offset").alias("_offset"), "archived_at").withWatermark("archived_at", disorder)
+    same = ((F.col("partition") == F.col("_partition")) & (F.col("offset") == F.col("_offset"))
+            & (F.col("archived_at") >= F.col("published_at")) & (F.col("archived_at") <= F.col("published_at") + F.expr(f"INTERVAL {within}")))
+    found = (sent.join(copies, same, "left_outer").select("partition", "offset", "published_at", "_offset")
+             .groupBy("partition", "offset", "published_at").agg(F.count("_offset").alias("copies")))
+    wrong = found.where("copies <> 1").select("partition", "offset", "published_at",
+                                              F.when(F.col("copies") == 0, "missing").otherwise("repeated").alias("status"), "copies")
+    return start_file_sink(wrong, "parquet", report, checkpoint, trigger=trigger)
