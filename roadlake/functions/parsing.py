@@ -70,12 +70,16 @@ def is_json_object(text: Column) -> Column:
     """Whether ``text`` is valid UTF-8 and holds one JSON object and nothing else.
 
     The parsers stop reading after the first value. Text after it shows when
-    the whole is taken as the only item of an array and as a member of an object.
+    the whole is taken as the only item of an array and as a member of an object:
+    what closes the one too early is an error in the other. They also take text in
+    single quotes and with control characters, which is left over when all proper
+    strings are cut out. An object may repeat a member.
     """
+    outside = F.regexp_replace(F.regexp_replace(text, r"\\.", ""), r'"[^"\x00-\x1f]*+"', "")
     item = F.concat(F.lit("["), text, F.lit("]"))
     member = F.concat(F.lit('{"a":'), text, F.lit("}"))
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & F.try_parse_json(item).isNotNull()
-                      & (F.json_array_length(item) == 1) & F.try_parse_json(member).isNotNull(), F.lit(False))
+    return F.coalesce(F.is_valid_utf8(text) & ~outside.rlike("[\"']") & F.json_object_keys(text).isNotNull()
+                      & (F.json_array_length(item) == 1) & F.json_object_keys(member).isNotNull(), F.lit(False))
 
 
 def json_integer_member(payload: Column, member: str) -> Column:

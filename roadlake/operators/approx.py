@@ -44,14 +44,15 @@ def approx_heavy_drivers(records: DataFrame, share: float = 0.01) -> DataFrame:
             .select("driverId", F.col("messages").cast("double").alias("messages_estimate")))
 
 
-def sampled_events_per_type(events: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def sampled_events_per_type(events: DataFrame, fraction: float = 0.01, seed: int = 42, position: tuple[str, ...] = ()) -> DataFrame:
     """Keep each row independently with probability ``fraction`` (so every event type uses it).
 
     A hash of the seed and the row's values decides, so the same seed gives the
-    same rows however the table is split into files and tasks. Equal rows are
-    kept or left together.
+    same rows however the table is split into tasks. ``position`` names columns
+    or file metadata that tell equal rows apart, such as the file and the place
+    in it; without it, equal rows are kept or left together.
     """
-    place = F.pmod(F.xxhash64(F.lit(seed), *events.columns), F.lit(1_000_000_000)) / 1_000_000_000
+    place = F.pmod(F.xxhash64(F.lit(seed), *events.columns, *position), F.lit(1_000_000_000)) / 1_000_000_000
     return events.where(place < fraction)
 
 

@@ -318,7 +318,7 @@ def approx_heavy_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_events_per_type(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of events (``fraction`` of each event type)."""
-    return approx.sampled_events_per_type(_t(spark, folder, "driving_events"), fraction, seed)
+    return approx.sampled_events_per_type(_t(spark, folder, "driving_events"), fraction, seed, ("_metadata.file_name", "_metadata.row_index"))
 
 
 def city_reachability(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,6 +140,28 @@ def test_sessions_split_on_gaps_over_thirty_minutes(spark, tmp):
     assert got == [("2026-03-10 10:00:00", "2026-03-10 11:00:00", 2), ("2026-03-10 11:00:01", "2026-03-10 11:30:01", 2)]
 
 
+def test_sessions_grow_with_later_files(spark, tmp):
+    """Events that arrive later extend a session, join two or come before all others."""
+    watch, out = f"{tmp}/watch", f"{tmp}/out"
+    for k, times in enumerate((["10:00:00", "11:00:00"], ["10:30:00", "09:29:59"], ["09:40:00", "23:59:59"])):
+        write(f"{watch}/{k}.csv", feed_file([f"{k}{i},7,A,2026-03-10 {t},T,1,2,3,A to B,9" for i, t in enumerate(times)]))
+        run_until_caught_up(stateful.start_driver_sessions(spark, watch, out, f"{tmp}/ckpt"))
+    got = sorted((str(r.session_start), str(r.session_end), r.events) for r in stateful.driver_sessions(spark, out).collect())
+    assert got == [("2026-03-10 09:29:59", "2026-03-10 11:30:00", 5), ("2026-03-10 23:59:59", "2026-03-11 00:29:59", 1)]
+
+
+def test_late_rows_after_a_restart(spark, tmp):
+    """The greatest time outlives a restart, also after files with late rows only or with none."""
+    watch, out = f"{tmp}/watch", f"{tmp}/out"
+    base = int(time.time()) - 100
+    for k, rows in enumerate((["1,7,A,2026-03-10 10:00:00,T,1,2,3,A to B,9"], ["2,7,A,2026-03-01 10:00:00,T,1,2,3,A to B,9"], [],
+                              ["3,7,A,2026-03-09 10:00:00,T,1,2,3,A to B,9", "4,7,A,2026-03-09 10:00:01,T,1,2,3,A to B,9"])):
+        write(f"{watch}/{k}.csv", feed_file(rows), base + k)
+        run_until_caught_up(stateful.start_event_type_windows(spark, watch, out, f"{tmp}/ckpt"))
+    assert sorted((r.file_name, r.line_no) for r in stateful.late_rows(spark, out).collect()) == [("1.csv", 2), ("3.csv", 2)]
+    assert sum(r.events for r in stateful.event_type_window_counts(spark, out).collect()) == 2
+
+
 def test_dedup_and_running_totals(spark, tmp):
     import datetime as dt
 

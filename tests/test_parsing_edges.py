@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadlake.functions.columns import utc_text
@@ -59,6 +60,22 @@ def test_sample_does_not_depend_on_partitions(spark):
     assert one == many and 850 < len(one) < 1150
 
 
+def test_equal_rows_are_sampled_apart(spark, tmp):
+    spark.range(20_000).selectExpr("id % 5 AS kind").write.parquet(f"{tmp}/rows")
+    rows = spark.read.parquet(f"{tmp}/rows")
+    one, two = (approx.sampled_events_per_type(rows, 0.05, 3, ("_metadata.file_name", "_metadata.row_index")) for _ in range(2))
+    kept = sorted(one.groupBy("kind").count().collect())
+    assert one.columns == ["kind"] and all(140 < r["count"] < 260 for r in kept) and kept == sorted(two.groupBy("kind").count().collect())
+
+
+@pytest.mark.parametrize("text, whole", [
+    ('{"a":1,"a":2}', True), (' {"a":{"b":[1,{}]}} ', True), ("{}", True), ('{"a":1}]', False), ('{"a":1}}', False), ('{"a":1},{"b":2}', False),
+    ('{"a":1},"b":2', False), ('{"a":1}],[1', False), ('{"a":1} x', False), ("[1]", False), ('{"a":1', False), ('{"a":"\\q"}', False), ('{"a":[1}', False), ("", False),
+    ('{"it\'s":"a \\"b\\" \\\\"}', True), ('{"a":"b\tc"}', False), ('{"a":\'b\'}', False)])
+def test_one_whole_json_object(spark, text, whole):
+    assert spark.createDataFrame([(text,)], "t string").select(is_json_object(F.col("t"))).first()[0] == whole
+
+
 def test_landing_isolates_clashing_files(spark, tmp):
     os.makedirs(f"{tmp}/land")
     for name in ("a<b.csv", "ab.csv", "c.csv"):
@@ -78,3 +95,12 @@ def test_risk_covers_listed_drivers_in_the_last_valid_week(spark):
         spark.createDataFrame(events, "eventId bigint, driverId bigint, eventTime timestamp")).collect()
     assert sorted(r.driverId for r in scores) == [*range(8), 50] and {r.week for r in scores} == {20}
     assert {r.driverId: r.hours for r in scores}[7] == 0
+
+
+def test_risk_without_weeks_to_train_on(spark):
+    drivers = spark.createDataFrame([(1,), (2,)], "driverId bigint")
+    for sheet in ([], [(1, 3, 40, 500)]):
+        scores = models.driver_risk_scores(
+            drivers, spark.createDataFrame(sheet, "driverId bigint, week int, hours_logged int, miles_logged int"),
+            spark.createDataFrame([], "eventId bigint, driverId bigint, eventTime timestamp")).collect()
+        assert sorted((r.driverId, r.risk_score) for r in scores) == [(1, None), (2, None)]
