@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlake.functions.parsing import is_blank, split_csv_line
-from roadlake.sources.csv_folder import CSV_READ_OPTIONS, list_csv_files, read_lines
+from roadlake.sources.csv_folder import CSV_READ_OPTIONS, csv_manifest, read_lines
 
 LOAD = "load"
 
@@ -69,8 +69,7 @@ def load_new_files(spark: SparkSession, landing: str, name: str, schema: T.Struc
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({fields}, {LOAD} INT) USING ORC PARTITIONED BY ({LOAD})")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {files} (file_name STRING, {LOAD} INT) USING ORC PARTITIONED BY ({LOAD})")
-    listed = spark.createDataFrame(list_csv_files(spark, landing), "file_name string, path string")
-    new = listed.join(spark.table(files), "file_name", "left_anti").collect()
+    new = csv_manifest(spark, landing).select("file_name", "path").join(spark.table(files), "file_name", "left_anti").collect()
     if not new:
         return []
 
