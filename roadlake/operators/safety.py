@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 import unicodedata
-from itertools import product
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,24 +20,39 @@ EDITS = 2
 def events_nearby(events: DataFrame, km: float = 1.0) -> DataFrame:
     """(eventId, events_nearby): for each event with a position, how many others are at most ``km`` away.
 
-    Positions are turned into points in space, which a grid of cubes divides:
-    points within reach lie in neighbouring cubes, at the date line and the
-    poles as anywhere else. Events at one position are counted together, and
-    pairs of positions are added up where they are found. Repeated rows are one event.
+    Positions are turned into points in space, where the date line and the
+    poles are like any other place, and gathered into small cells. A cell that
+    lies within reach of a position as a whole is counted at once; only cells
+    on the edge of its reach are opened. Events at one position are counted
+    together. Repeated rows are one event.
     """
     a, b = F.col("latitudeColumn"), F.col("longitudeColumn")
     placed = (events.where(a.between(-90, 90) & b.between(-180, 180) & ((a != 0) | (b != 0)))
               .select("eventId", a.alias("lat"), b.alias("lon")).dropDuplicates(["eventId"]))
-    reach = F.lit(2 * EARTH_KM) * F.sin(F.lit(km / EARTH_KM / 2))  # the straight line through the ground
+    reach = 2 * EARTH_KM * math.sin(km / EARTH_KM / 2)  # the straight line through the ground
     lat, lon = F.radians("lat"), F.radians("lon")
-    point = F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    places = placed.groupBy("lat", "lon").agg(F.count("*").alias("n")).withColumn("point", F.transform(point, lambda x: x * EARTH_KM))
-    cube = F.transform("point", lambda x: F.floor(x / reach))
-    steps = F.array(*[F.array(*map(F.lit, step)) for step in product((-1, 0, 1), repeat=3)])
-    around = places.select("lat", "lon", "point", F.explode(F.transform(steps, lambda step: F.zip_with(cube, step, lambda x, y: x + y))).alias("cube"))
-    others = places.select(cube.alias("cube"), F.col("point").alias("other"), "n")
-    apart = F.aggregate(F.zip_with("point", "other", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x)
-    near = around.join(others, "cube").where(apart <= reach * reach).groupBy("lat", "lon").agg(F.sum("n").alias("near"))
+    places = placed.groupBy("lat", "lon").agg(F.count("*").alias("n")).select(
+        "lat", "lon", "n", (F.cos(lat) * F.cos(lon) * EARTH_KM).alias("x"), (F.cos(lat) * F.sin(lon) * EARTH_KM).alias("y"),
+        (F.sin(lat) * EARTH_KM).alias("z"))
+    axes, tile = ("x", "y", "z"), 4 * reach
+    cells = places.groupBy(*[F.floor(F.col(c) / (reach / 4)) for c in axes]).agg(
+        F.sum("n").alias("all"), F.collect_list(F.struct(*[F.col(c).alias(f"{c}2") for c in axes], F.col("n").alias("near"))).alias("places"),
+        *[F.min(c).alias(f"{c}_low") for c in axes], *[F.max(c).alias(f"{c}_high") for c in axes])
+    for c in axes:  # a cell goes to every tile that has places within its reach
+        low, high = F.col(f"{c}_low") - reach * 1.001, F.col(f"{c}_high") + reach * 1.001
+        cells = cells.withColumn(f"{c}_tile", F.explode(F.sequence(F.floor(low / tile), F.floor(high / tile))))
+        places = places.withColumn(f"{c}_tile", F.floor(F.col(c) / tile))
+
+    def square(lengths: list[Column]) -> Column:
+        return lengths[0] * lengths[0] + lengths[1] * lengths[1] + lengths[2] * lengths[2]
+
+    nearest = square([F.greatest(F.col(f"{c}_low") - F.col(c), F.col(c) - F.col(f"{c}_high"), F.lit(0.0)) for c in axes])
+    farthest = square([F.greatest(F.col(f"{c}_high") - F.col(c), F.col(c) - F.col(f"{c}_low")) for c in axes])
+    whole = F.array(F.struct(*[F.col(c).alias(f"{c}2") for c in axes], F.col("all").alias("near")))
+    met = places.drop("n").join(cells, [f"{c}_tile" for c in axes]).where(nearest <= reach * reach)
+    opened = met.select("lat", "lon", *axes, F.inline(F.when(farthest <= reach * reach, whole).otherwise(F.col("places"))))
+    near = (opened.where(square([F.col(c) - F.col(f"{c}2") for c in axes]) <= reach * reach)
+            .groupBy("lat", "lon").agg(F.sum("near").alias("near")))
     return placed.join(near, ["lat", "lon"]).select("eventId", (F.col("near") - 1).alias("events_nearby"))
 
 

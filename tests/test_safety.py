@@ -3,9 +3,11 @@
 import math
 import os
 import random
+import time
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import diff_rows, duck_connection, duck_rows, spark_rows
 from roadlake.operators import safety
@@ -37,6 +39,16 @@ def test_events_meet_across_the_date_line_and_at_the_poles(spark):
     assert found == want and found[0] == found[2] == found[4] == 1 and sum(found.values()) % 2 == 0
 
 
+def test_many_events_in_one_place_are_not_paired(spark):
+    """40,000 made-up events within 300 m make 1.6 billion pairs."""
+    n = 40_000
+    events = spark.range(n).select(F.col("id").alias("eventId"), (45 + F.col("id") % 200 / 1e5).alias("latitudeColumn"),
+                                   (7 + F.floor(F.col("id") / 200) / 1e5).alias("longitudeColumn"))
+    start = time.monotonic()
+    assert safety.events_nearby(events).groupBy("events_nearby").count().collect() == [(n - 1, n)]
+    assert time.monotonic() - start < 60
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
