@@ -129,6 +129,25 @@ def test_windows_drop_late_rows(spark, tmp):
                       ("2026-03-11 09:00:00", "T2", 1), ("2026-03-12 09:00:00", "T2", 1)]
 
 
+def test_windows_count_a_small_file_without_a_shuffle(spark, tmp, monkeypatch):
+    watch, plans, write_batch = f"{tmp}/watch", [], stateful._writer
+
+    def note_plan(df, batch_id, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write_batch(df, batch_id, path)
+
+    monkeypatch.setattr(stateful, "_writer", note_plan)
+    base = int(time.time()) - 100
+    # Made-up events; the first line is the header, whatever it holds.
+    write(f"{watch}/1.csv", "0,7,A,2026-03-20 10:00:00,T,1,2,3,A to B,9\n\n1,7,A,2026-03-10 10:00:00,T,1,2,3,A to B,9\n", base)
+    write(f"{watch}/2.csv", feed_file(["2,7,A,2026-03-09 10:00:00,T,1,2,3,A to B,9", "3,7", "4,7,A,2026-03-09 10:00:01,,1,2,3,A to B,9"]), base + 1)
+    run_until_caught_up(stateful.start_event_type_windows(spark, watch, f"{tmp}/out", f"{tmp}/ckpt"))
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+    assert [(r.file_name, r.line_no) for r in stateful.late_rows(spark, f"{tmp}/out").collect()] == [("2.csv", 2)]
+    assert sorted((str(r.window_start), r.eventType, r.events) for r in stateful.event_type_window_counts(spark, f"{tmp}/out").collect()) == [
+        ("2026-03-09 10:00:00", None, 1), ("2026-03-10 10:00:00", "T", 1)]
+
+
 def test_sessions_split_on_gaps_over_thirty_minutes(spark, tmp):
     watch, out = f"{tmp}/watch", f"{tmp}/out"
     times = ["10:00:00", "10:30:00", "11:00:01", "11:00:01"]
