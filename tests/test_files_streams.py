@@ -148,6 +148,29 @@ def test_windows_count_a_small_file_without_a_shuffle(spark, tmp, monkeypatch):
         ("2026-03-09 10:00:00", None, 1), ("2026-03-10 10:00:00", "T", 1)]
 
 
+def test_windows_compile_their_code_once(spark, tmp, monkeypatch, capsys):
+    """Later files have other greatest times, but the code that judges and counts their lines stays the same."""
+    watch, codes, write_batch = f"{tmp}/watch", [], stateful._writer
+
+    def note_code(df, batch_id, path):
+        capsys.readouterr()
+        df.explain("codegen")
+        codes.append(max(capsys.readouterr().out.split("Generated code:")[1:], key=len).split("\n\n")[0])
+        write_batch(df, batch_id, path)
+
+    monkeypatch.setattr(stateful, "_writer", note_code)
+    base = int(time.time()) - 100
+    for day in (10, 12, 14):  # made-up events
+        write(f"{watch}/{day}.csv", feed_file([f"{day},7,A,2026-03-{day} 10:00:00,T,1,2,3,A to B,9"]), base + day)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans show their code only after the run
+    try:
+        run_until_caught_up(stateful.start_event_type_windows(spark, watch, f"{tmp}/out", f"{tmp}/ckpt"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(codes) == 3 and "generate" in codes[1] and codes[1] == codes[2]
+
+
 def test_sessions_split_on_gaps_over_thirty_minutes(spark, tmp):
     watch, out = f"{tmp}/watch", f"{tmp}/out"
     times = ["10:00:00", "10:30:00", "11:00:01", "11:00:01"]
