@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import codecs
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -172,7 +173,8 @@ class StretchCache(dict):
     def __missing__(self, stretch: str) -> bytes:
         if len(self) > self.MOST:
             self.clear()
-        ids = self[stretch] = np.array(self.encode(stretch), "<u4").tobytes()
+        found = self.encode(stretch)
+        ids = self[stretch] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
     def ids(self, text: str) -> bytes:
@@ -183,11 +185,18 @@ class StreamingDecoder:
     """Turns token ids into text as they come; bytes of an unfinished character wait for the next call."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        tokens = {rank: token for token, rank in ranks.items()}
+        #: The token of each id in its place; null where no token has that id.
+        self.tokens = pa.array([tokens.get(rank) for rank in range(max(tokens, default=-1) + 1)], pa.large_binary())
         self.characters = codecs.getincrementaldecoder("utf-8")("replace")
 
-    def feed(self, ids: Iterable[int]) -> str:
-        return self.characters.decode(b"".join(map(self.tokens.__getitem__, ids)))
+    def feed(self, ids: pa.Array | Iterable[int]) -> str:
+        found = self.tokens.take(ids if isinstance(ids, pa.Array) else pa.array(ids, pa.int64()))
+        if found.null_count:
+            raise KeyError("an id that no token has")
+        # The values of an Arrow array lie side by side, so they are joined already.
+        joined = found.buffers()[2]
+        return self.characters.decode(joined.to_pybytes() if len(found) else b"")
 
     def finish(self) -> str:
         """What is left, with a broken character as U+FFFD; the decoder can then start anew."""
@@ -226,8 +235,8 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
             for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
                 texts = []
                 for ids in part.column("ids"):
-                    values = ids.values.to_numpy()
-                    steps = [decoder.feed(values[k:k + 65536].tolist()) for k in range(0, len(values), 65536)]
+                    values = ids.values
+                    steps = [decoder.feed(values[k:k + 65536]) for k in range(0, len(values), 65536)]
                     texts.append("".join([*steps, decoder.finish()]))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())],
                                                  ["doc_id", "ids", "text"])

@@ -9,6 +9,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -140,6 +141,15 @@ def test_decoder_keeps_unfinished_characters():
     assert decoder.feed([0xC3]) == "" and decoder.finish() == "�"
 
 
+def test_decoder_takes_whole_arrays():
+    decoder = byte_bpe.StreamingDecoder({bytes([k]): k for k in range(128)} | {b"ab": 128, b"\xc3": 130})
+    ids = pa.array([128, 99, 130] * 3, pa.int32())
+    assert decoder.feed(ids[:2]) == "abc" and decoder.feed(ids[3:5]) == "abc" and decoder.feed(ids[:0]) == ""
+    for unknown in (129, 131):
+        with pytest.raises(LookupError):
+            decoder.feed([unknown])
+
+
 def test_packing_is_gapless_and_tight(docs, texts):
     encoder = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.load_ranks(RANKS), special_tokens={})
     sizes = [len(encoder.encode_ordinary(text or "")) + 1 for text in texts]
