@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.functions.parsing import split_csv_line
-from roadlake.plans.keyed_jobs import backfill_deliveries, new_event_table
+from roadlake.plans.keyed_jobs import backfill_deliveries, new_table_for
 from roadlake.session import new_work_dir, partition_overwrite
 from roadlake.sources import warehouse
 from roadlake.sources.tables import read_table
@@ -118,7 +118,7 @@ def store_fleet(spark: SparkSession, folder: str, database: str, warehouse_dir:
     lines.select(F.col("line").alias("value"), "file_name").write.format("text").partitionBy("file_name").saveAsTable(f"{database}.landed_files")
     messages = read_table(spark, folder, "topic_records").select(F.col("value").cast("string").alias("value"), F.to_date("timestamp").alias("day"))
     messages.repartition("day").write.format("json").partitionBy("day").saveAsTable(f"{database}.message_archive")
-    table = new_event_table(spark, warehouse_dir)
+    table = new_table_for(spark, folder, warehouse_dir)
     backfill_deliveries(spark, table, read_table(spark, folder, "driving_events"), read_table(spark, folder, "event_updates"))
     return table.name, table.buckets
 

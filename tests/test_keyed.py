@@ -216,3 +216,27 @@ def test_deliveries_from_csv_files(spark, table, tmp_path):
     stored = current(spark, table)
     assert stored["78|1"].driverName == "Di, jr" and stored["78|1"].eventTime == "2026-11-01 09:30:00"
     assert stored["78|2"].eventTime is None and len(stored) == 2
+
+
+def test_large_deliveries_are_spread_over_more_tasks(spark, tmp, monkeypatch):
+    monkeypatch.setattr(keyed_jobs, "ROWS_PER_BUCKET", 100)
+    events = rows(spark, [(e, 11, "Ana", "Fresno to Reno") for e in range(900)]).coalesce(1)
+    events.write.parquet(f"{tmp}/driving_events.parquet")
+    events.limit(1).withColumn("batch", F.lit(1)).write.parquet(f"{tmp}/event_updates.parquet")
+    table = keyed_jobs.new_table_for(spark, tmp, f"{tmp}/wh")
+    assert table.buckets == 10 and new_event_table(spark, f"{tmp}/small", rows=150).buckets == 4
+    keyed.create_keyed_table(spark, table)
+    context, coalesce = spark.sparkContext, "spark.sql.adaptive.coalescePartitions.enabled"
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(coalesce, "false")
+    context.setJobGroup(tmp, "one delivery")
+    try:
+        keyed.upsert(spark, table, prepare_delivery(spark.read.parquet(f"{tmp}/driving_events.parquet")), 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set(coalesce, "true")
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(tmp) for s in tracker.getJobInfo(job).stageIds]
+    assert {s.numTasks for s in stages} == {1, table.buckets}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    assert len(current(spark, table)) == 900
