@@ -1,8 +1,8 @@
 """Byte-pair encoding as a finite-state transducer, and streaming decoding.
 
 The merge ranks are compiled into a transducer that reads a piece byte by byte
-and emits a token as soon as every way to go on agrees on it. Its states are
-made when they are first reached.
+and emits a token as soon as every way to go on agrees on it. Short pieces run
+through it side by side, a long one by itself.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from __future__ import annotations
 import base64
 import codecs
 import re
-import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm.common import text_or_empty, tokenizer_file
+from roadlake.llm.common import GOLDEN, text_or_empty, tokenizer_file
 from roadlake.sources.tables import read_table
 
 #: How a text is split before byte pairs are merged.
@@ -43,14 +43,22 @@ class Transducer:
     A hypothesis is the last whole token and the begun token after it. A state
     holds every hypothesis that the bytes so far allow. Two tokens may stand
     side by side only if merging their bytes gives the two back, so at each
-    byte exactly one token can end; the state names it. States are made when
-    they are first reached. Tokens are emitted once all hypotheses of the state
-    lead back to them, at the latest at the end of the piece.
+    byte exactly one token can end; the state names it. Tokens are emitted once
+    all hypotheses of the state lead back to them, at the latest at the end of
+    the piece.
+
+    ``encode`` makes and keeps states when they are first reached, which pays in
+    a long piece. ``encode_all`` moves the hypotheses of many pieces on by one
+    byte at a time, so that a new word costs no more than a known one.
     """
 
     MOST_MOVES = 400_000
     #: In longer pieces, tokens are emitted every so many bytes.
     WINDOW = 4096
+    #: Pieces of more bytes are encoded one by one.
+    LONG = 256
+    #: Follows each piece where many lie side by side; no token goes on with it.
+    END = 256
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
@@ -71,6 +79,18 @@ class Transducer:
                 node = following
             self.whole[node] = rank
         self._reset()
+        #: The same trie as arrays: a row of following nodes for each node that has any, and -1 as the row of the others.
+        steps = np.fromiter(self.child, np.int64, len(self.child))
+        parents, rows = np.unique(steps >> 8, return_inverse=True)
+        self.following = np.zeros((len(parents), self.END + 1), np.int32)
+        self.following[rows, steps & 0xFF] = np.fromiter(self.child.values(), np.int32, len(self.child))
+        self.row = np.full(len(self.whole), -1, np.int32)
+        self.row[parents] = np.arange(len(parents))
+        self.whole_at = np.array(self.whole, np.int32)
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int32)
+        self.sizes[list(self.lengths)] = list(self.lengths.values())
+        #: Pairs of tokens looked up lately, each in the place its hash names, with the answer in the lowest bit.
+        self.pairs = np.full(1 << 20, -1, np.int64)
 
     def _reset(self) -> None:
         start = ((len(self.ranks) << 32),)
@@ -160,25 +180,102 @@ class Transducer:
                 passed.append(state)
         return out + self._back(passed, len(passed))
 
+    def _follow(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """``_may_follow`` of many pairs."""
+        pairs = before.astype(np.int64) << 32 | tokens
+        places = (pairs.view(np.uint64) * GOLDEN >> np.uint64(44)).view(np.int64)
+        found = self.pairs[places]
+        new = np.flatnonzero(found >> 1 != pairs)
+        if len(new):
+            distinct, which = np.unique(pairs[new], return_inverse=True)
+            answers = np.array([self._may_follow(pair >> 32, pair & 0xFFFFFFFF) for pair in distinct.tolist()], np.int64)
+            self.pairs[places[new]] = found[new] = (distinct << 1 | answers)[which]
+        return found & 1 == 1
+
+    def encode_all(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row, and how many there are up to the end of each piece."""
+        column = pa.array(pieces, pa.large_string())
+        borders = np.frombuffer(column.buffers()[1], np.int64)[:len(pieces) + 1]
+        lengths = np.diff(borders)
+        ends = borders[1:] + np.arange(len(pieces))
+        starts = ends - lengths
+        text = np.full(borders[-1] + len(pieces), self.END, np.int16)
+        inside = np.ones(len(text), bool)
+        inside[ends] = False
+        text[inside] = np.frombuffer(column.buffers()[2], np.uint8)[:borders[-1]]
+        emitted = np.full(len(text), -1, np.int32)  # each id stands where its token starts
+
+        for k in np.flatnonzero(lengths > self.LONG):
+            ids = np.array(self.encode(pieces[k].encode()), np.int32)
+            emitted[starts[k] + np.cumsum(self.sizes[ids]) - self.sizes[ids]] = ids
+
+        short = lengths <= self.LONG
+        ending = np.full(len(text), -1, np.int32)
+        # A hypothesis: the place of the next byte, the last whole token, and the row of the begun one.
+        place = starts[short]
+        before, row = np.full(len(place), len(self.ranks), np.int32), np.zeros(len(place), np.int32)
+        while len(place):
+            node = self.following[row, text[place]]
+            alive = np.flatnonzero(node)
+            node, place, before = node[alive], place[alive], before[alive]
+            whole = self.whole_at[node]
+            ended = np.flatnonzero(whole >= 0)
+            ended = ended[self._follow(before[ended], whole[ended])]
+            ending[place[ended]] = whole[ended]
+            row = self.row[node]
+            begun = np.flatnonzero(row >= 0)
+            place = np.concatenate([place[begun], place[ended]]) + 1
+            before = np.concatenate([before[begun], whole[ended]])
+            row = np.concatenate([row[begun], np.zeros(len(ended), np.int32)])
+
+        place, start = ends[short], starts[short]
+        while len(place):
+            tokens = ending[place - 1]
+            if tokens.min() < 0:
+                raise KeyError("a byte that no token has")
+            place = place - self.sizes[tokens]
+            emitted[place] = tokens
+            rest = np.flatnonzero(place > start)
+            place, start = place[rest], start[rest]
+        there = emitted >= 0
+        return emitted[there], np.cumsum(there)[ends]
+
 
 class StretchCache(dict):
     """Token ids, as little-endian 32-bit bytes, of stretches of text seen lately."""
 
     MOST = 300_000
+    #: New stretches are looked for, and encoded together, in so many at once.
+    TOGETHER = 100_000
 
-    def __init__(self, encode) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
         super().__init__()
         self.encode = encode
 
-    def __missing__(self, stretch: str) -> bytes:
+    def _joined(self, texts: list[list[str]]) -> list[bytes]:
         if len(self) > self.MOST:
             self.clear()
-        found = self.encode(stretch)
-        ids = self[stretch] = struct.pack(f"<{len(found)}I", *found)
-        return ids
+        if new := list(set(chain.from_iterable(texts)).difference(self)):
+            self.update(zip(new, self.encode(new), strict=True))
+        return [b"".join(map(self.__getitem__, stretches)) for stretches in texts]
+
+    def all_ids(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        waiting, size = [], 0
+        for stretches in map(STRETCH.findall, texts):
+            if size + len(stretches) > self.TOGETHER:
+                yield from self._joined(waiting)
+                waiting, size = [], 0
+            if len(stretches) > self.TOGETHER:
+                parts = (stretches[k:k + self.TOGETHER] for k in range(0, len(stretches), self.TOGETHER))
+                yield b"".join(self._joined([part])[0] for part in parts)
+            else:
+                waiting.append(stretches)
+                size += len(stretches)
+        yield from self._joined(waiting)
 
     def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, STRETCH.findall(text)))
+        return next(self.all_ids([text]))
 
 
 class StreamingDecoder:
@@ -209,7 +306,15 @@ class StreamingDecoder:
 def _stretch_encoder(ranks_file: str) -> StretchCache:
     """One encoder for all tasks of a Python worker, so that later tasks find its states and stretches."""
     transducer, split = Transducer(load_ranks(ranks_file)), regex.compile(SPLIT_PATTERN)
-    return StretchCache(lambda stretch: [t for piece in split.findall(stretch) for t in transducer.encode(piece.encode())])
+
+    def encode(stretches: list[str]) -> list[bytes]:
+        pieces = [split.findall(stretch) for stretch in stretches]
+        ids, ends = transducer.encode_all(list(chain.from_iterable(pieces)))
+        borders = [0, *(4 * ends[np.cumsum([len(p) for p in pieces]) - 1]).tolist()]
+        packed = ids.astype("<i4").tobytes()
+        return [packed[a:b] for a, b in pairwise(borders)]
+
+    return StretchCache(encode)
 
 
 def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -218,7 +323,7 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
         stretches = _stretch_encoder(ranks_file)
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-                ids = [stretches.ids(text) for text in part.column("text").to_pylist()]
+                ids = list(stretches.all_ids(part.column("text").to_pylist()))
                 offsets = np.cumsum([0, *map(len, ids)]) // 4
                 flat = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
                 yield pa.RecordBatch.from_arrays(

@@ -134,6 +134,30 @@ def test_transducer_on_odd_pieces():
         assert np.frombuffer(cache.ids(text), "<u4").tolist() == encoder.encode_ordinary(text), repr(text[:60])
 
 
+def test_new_words_are_encoded_side_by_side():
+    ranks = byte_bpe.load_ranks(RANKS)
+    encoder = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    transducer, pick = byte_bpe.Transducer(ranks), random.Random(5)
+    words = ["".join(pick.choices("abdeéhinorst漢字", k=pick.randint(1, 60))) for _ in range(3000)]
+    ids, ends = transducer.encode_all(words)
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == [encoder.encode_ordinary(word) for word in words]
+    assert not transducer.moves  # no word needed states of its own
+    long = ["or", "ab" * 300, "é", "x" * 256, "x" * 257]
+    ids, ends = transducer.encode_all(long)
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == [encoder.encode_ordinary(word) for word in long]
+    with pytest.raises(KeyError):
+        byte_bpe.Transducer({b"a": 0, b"b": 1}).encode_all(["abc"])
+
+
+def test_texts_around_the_number_encoded_together(monkeypatch):
+    encoder = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.load_ranks(RANKS), special_tokens={})
+    cache = byte_bpe.StretchCache(byte_bpe._stretch_encoder(RANKS).encode)
+    monkeypatch.setattr(cache, "TOGETHER", 5)
+    monkeypatch.setattr(cache, "MOST", 8)
+    texts = ["", "a b", "one two three four five six seven eight  nine\n", "", " c d e", "f g h", "1 2 3 4 5", " "]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in cache.all_ids(texts)] == [encoder.encode_ordinary(text) for text in texts]
+
+
 def test_decoder_keeps_unfinished_characters():
     decoder = byte_bpe.StreamingDecoder({bytes([k]): k for k in range(256)})
     steps = [decoder.feed([byte]) for byte in "é😀".encode()]
