@@ -79,13 +79,16 @@ class Transducer:
                 node = following
             self.whole[node] = rank
         self._reset()
-        #: The same trie as arrays: a row of following nodes for each node that has any, and -1 as the row of the others.
-        steps = np.fromiter(self.child, np.int64, len(self.child))
-        parents, rows = np.unique(steps >> 8, return_inverse=True)
-        self.following = np.zeros((len(parents), self.END + 1), np.int32)
-        self.following[rows, steps & 0xFF] = np.fromiter(self.child.values(), np.int32, len(self.child))
-        self.row = np.full(len(self.whole), -1, np.int32)
-        self.row[parents] = np.arange(len(parents))
+        #: The same trie as arrays. Most nodes have one way on, kept as node and byte; those with more have a row, others row 0.
+        steps, nodes = np.fromiter(self.child, np.int64, len(self.child)), np.fromiter(self.child.values(), np.int32, len(self.child))
+        parents, ways = steps >> 8, np.bincount(steps >> 8, minlength=len(self.whole))
+        lone = ways[parents] == 1
+        self.only = np.zeros(len(self.whole), np.int32)
+        self.only[parents[lone]] = nodes[lone] << 8 | steps[lone] & 0xFF
+        self.row = np.where(ways > 1, np.cumsum(ways > 1), 0).astype(np.int32)
+        self.following = np.zeros((self.row.max() + 1, self.END + 1), np.int32)
+        self.following[self.row[parents[~lone]], steps[~lone] & 0xFF] = nodes[~lone]
+        self.goes_on = ways > 0
         self.whole_at = np.array(self.whole, np.int32)
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int32)
         self.sizes[list(self.lengths)] = list(self.lengths.values())
@@ -211,22 +214,22 @@ class Transducer:
 
         short = lengths <= self.LONG
         ending = np.full(len(text), -1, np.int32)
-        # A hypothesis: the place of the next byte, the last whole token, and the row of the begun one.
+        # A hypothesis: the place of the next byte, the last whole token, and the node of the begun one.
         place = starts[short]
-        before, row = np.full(len(place), len(self.ranks), np.int32), np.zeros(len(place), np.int32)
+        before, node = np.full(len(place), len(self.ranks), np.int32), np.zeros(len(place), np.int32)
         while len(place):
-            node = self.following[row, text[place]]
+            byte, only = text[place], self.only[node]
+            node = self.following[self.row[node], byte] + (only >> 8) * (only & 0xFF == byte)
             alive = np.flatnonzero(node)
             node, place, before = node[alive], place[alive], before[alive]
             whole = self.whole_at[node]
             ended = np.flatnonzero(whole >= 0)
             ended = ended[self._follow(before[ended], whole[ended])]
             ending[place[ended]] = whole[ended]
-            row = self.row[node]
-            begun = np.flatnonzero(row >= 0)
+            begun = np.flatnonzero(self.goes_on[node])
             place = np.concatenate([place[begun], place[ended]]) + 1
             before = np.concatenate([before[begun], whole[ended]])
-            row = np.concatenate([row[begun], np.zeros(len(ended), np.int32)])
+            node = np.concatenate([node[begun], np.zeros(len(ended), np.int32)])
 
         place, start = ends[short], starts[short]
         while len(place):

@@ -138,7 +138,7 @@ def test_new_words_are_encoded_side_by_side():
     ranks = byte_bpe.load_ranks(RANKS)
     encoder = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     transducer, pick = byte_bpe.Transducer(ranks), random.Random(5)
-    words = ["".join(pick.choices("abdeéhinorst漢字", k=pick.randint(1, 60))) for _ in range(3000)]
+    words = ["".join(pick.choices("abdeéhinorst漢字\0\x01", k=pick.randint(1, 60))) for _ in range(3000)]
     ids, ends = transducer.encode_all(words)
     assert [part.tolist() for part in np.split(ids, ends[:-1])] == [encoder.encode_ordinary(word) for word in words]
     assert not transducer.moves  # no word needed states of its own
