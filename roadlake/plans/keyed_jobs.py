keyed_resume_deliveries: read the table once for all new deliveries

Symptom: After each new delivery the job read and merged the whole keyed table again to tell what that delivery had changed, so its cost grew with deliveries times table size.
Evidence: With 6 new deliveries on 0.07 GB, each of 6 stages read about 1.9 million rows, 15.9 million in all; the query took 1585 CPU seconds a GB.
Fix: All new deliveries are written first, then one window over each key's rows, in the order of deliveries, gives the counts of them all. It follows the table's buckets, so no row is shuffled.
Effect: at 1 GB of input CPU 1426 -> 694 s, shuffle 3.76 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 1.85 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5921 -> 2375 s, shuffle 22.78 -> 22.78 GB, spill 16.06 -> 16.24 GB, read 42.02 -> 10.97 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 1338 -> 778 s, shuffle 3.77 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 1.83 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -140,13 +140,16 @@ def take_in(spark: SparkSession, table: keyed.KeyedTable, offered: dict[int, Dat
     A run that broke off is repeated as it is: a delivery counts as held only
     when it was written completely, and writing it again replaces its own rows.
     """
-    held, report = keyed.held_deliveries(spark, table), []
-    for batch in sorted(offered):
-        if batch in held:
-            report.append((batch, "skipped", None, None, None))
-        else:
+    lacking = sorted(set(offered) - keyed.held_deliveries(spark, table))
+    changes = {}
+    if lacking:
+        if lacking[0] <= keyed.compacted_through(spark, table):
+            raise ValueError(f"delivery {lacking[0]} is older than the snapshot of {table.name}; nothing written")
+        for batch in lacking:
             keyed.upsert(spark, table, prepare_delivery(offered[batch]), batch)
-            report.append((batch, "applied", *keyed.delivery_changes(spark, table, batch).first()))
+        changes = {batch: counts for batch, *counts in keyed.delivery_changes(spark, table, lacking).collect()}
+    report = [(batch, "applied", *changes.get(batch, (0, 0, 0))) if batch in lacking else (batch, "skipped", None, None, None)
+              for batch in sorted(offered)]
     return spark.createDataFrame(report, "batch int, status string, new_keys bigint, changed_keys bigint, unchanged_keys bigint")
 
 

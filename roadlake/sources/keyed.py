@@ -290,21 +290,29 @@ def _check_not_folded(spark: SparkSession, table: KeyedTable, batch: int) -> Non
         raise ValueError(f"{table.name} no longer tells deliveries up to {folded} apart; delivery {batch} cannot be read by itself")
 
 
-def delivery_changes(spark: SparkSession, table: KeyedTable, batch: int) -> DataFrame:
-    """One row with new_keys, changed_keys and unchanged_keys of a stored delivery, held against the rows just before it.
+def delivery_changes(spark: SparkSession, table: KeyedTable, batches: list[int]) -> DataFrame:
+    """(batch, new_keys, changed_keys, unchanged_keys) of stored deliveries, each held against the rows just before it.
 
     A key is changed if a cell that the delivery supplies differs from the
-    stored one. Both sides are read bucket by bucket, so nothing is shuffled
-    but the three counts.
+    stored one. A delivery without rows gets no row. The table is read once for
+    all ``batches``, bucket by bucket, so nothing is shuffled but the counts.
     """
-    delivered = spark.table(table.name).where((F.col(BATCH) == batch) & (F.col(CORRECTION) == 0))
-    before = scan(spark, table, as_of=batch - 1).withColumn("_known", F.lit(True))
-    differs = F.lit(False)
+    _check_not_folded(spark, table, min(batches) - 1)
+    key = Window.partitionBy(table.key)
+    if table.version:  # the newest cell can be in any of the earlier deliveries
+        before = key.orderBy(BATCH).rangeBetween(Window.unboundedPreceding, -1)
+        order = F.struct(table.column(table.version).ref, BATCH, CORRECTION)
+        cells = [F.max_by(c.ref, F.when(c.ref.isNotNull(), order)) for c in table.columns]
+    else:
+        before = key.orderBy(BATCH, CORRECTION).rowsBetween(Window.unboundedPreceding, -1)
+        cells = [F.last(c.ref, ignorenulls=True) for c in table.columns]
+    compared = spark.table(table.name).where(F.col(BATCH) <= max(batches)).select(
+        BATCH, CORRECTION, *[c.ref for c in table.columns], F.count("*").over(before).alias("_rows_before"),
+        *[cell.over(before).alias(f"_before_{c.name}") for c, cell in zip(table.columns, cells)])
+    known, differs = F.col("_rows_before") > 0, F.lit(False)
     for c in table.columns:
-        differs = differs | (c.ref.isNotNull() & ~c.ref.eqNullSafe(F.col(f"_before.{c.name}")))
-    known = F.col("_before._known").isNotNull()
-    cells = before.select(table.key, F.struct("_known", *[c.name for c in table.columns]).alias("_before"))
-    return delivered.join(cells, table.key, "left").agg(
+        differs = differs | (c.ref.isNotNull() & ~c.ref.eqNullSafe(F.col(f"_before_{c.name}")))
+    return compared.where(F.col(BATCH).isin(batches) & (F.col(CORRECTION) == 0)).groupBy(BATCH).agg(
         F.count_if(~known).alias("new_keys"), F.count_if(known & differs).alias("changed_keys"), F.count_if(known & ~differs).alias("unchanged_keys"))
 
 

@@ -27,6 +27,29 @@ def test_a_further_run_skips_everything(spark, tmp):
     assert {r.status for r in keyed_jobs.take_in(spark, keyed_jobs.open_event_table(spark, table.name), broken).collect()} == {"skipped"}
 
 
+@pytest.mark.parametrize("version", [None, "seen_at"])
+def test_changes_of_several_deliveries_take_one_read(spark, tmp, version):
+    table = new_event_table(spark, tmp, buckets=2, version=version)
+    keyed.create_keyed_table(spark, table)
+    keyed.upsert(spark, table, prepare_delivery(rows(spark, [(1, 1, "a", "r"), (2, 1, None, None)])), 0)
+    keyed_jobs.correct_route(spark, table, "1|1", "r", "corrected")
+    late = {2: [(1, 1, None, "corrected"), (2, 1, "b", None)], 3: [], 4: [(1, 1, "a", "r"), (2, 1, "b", None), (3, 1, None, None)] * 2}
+    report = keyed_jobs.take_in(spark, table, {b: rows(spark, data) for b, data in {0: [], **late}.items()}).collect()
+    assert sorted(map(tuple, report)) == [(0, "skipped", None, None, None), (2, "applied", 0, 1, 1), (3, "applied", 0, 0, 0), (4, "applied", 1, 1, 1)]
+    plan = keyed.delivery_changes(spark, table, [2, 3, 4])._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_a_delivery_older_than_the_snapshot_stops_the_run_before_it_writes(spark, tmp):
+    table = new_event_table(spark, tmp, buckets=2)
+    keyed.create_keyed_table(spark, table)
+    keyed.upsert(spark, table, prepare_delivery(rows(spark, [(1, 1, "a", "r")])), 2)
+    keyed.compact(spark, table)
+    with pytest.raises(ValueError):
+        keyed_jobs.take_in(spark, table, {b: rows(spark, [(1, 1, "b", "r")]) for b in (1, 3)})
+    assert keyed.deliveries(spark, table) == [2]
+
+
 def test_periods_agree_with_the_table_at_every_delivery(spark, small, tmp):
     periods = keyed_jobs.keyed_validity_periods(spark, small, warehouse_dir=tmp)
     table = keyed_jobs._loaded_table(spark, small, warehouse_dir=f"{tmp}/again")
