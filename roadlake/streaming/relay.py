relay_reconciliation: match messages and copies in one stateful step

Symptom: Every message was kept in three state tables: on each side of a stream join, and again in the count after it. Writing and reading these took most of the time.
Evidence: Over 0.01 GB the query took 2478 CPU seconds a GB (JVM 2178 and GC 278 in its tasks); the slowest stages were those of the join.
Fix: Both streams are put together and grouped by message in one session window. A message's session lasts for the hour in which copies count, a copy's for a moment, so only copies within the hour meet it.
Effect: at 1 GB of input CPU 1345 -> 626 s, shuffle 0.34 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 2740 -> 2100 s, shuffle 1.98 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 5.12 GB, longest task 55 -> 54 s, peak JVM execution memory of a task 103 -> 38 MB; with hot keys, at 1 GB of input CPU 1425 -> 645 s, shuffle 0.34 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -70,12 +70,18 @@ def start_reconciliation(published: DataFrame, archived: DataFrame, report: str,
     the relay runs. While a topic is silent, a message sent now and then as a
     sign of life, and archived like any other, lets the last ones be judged.
     """
-    sent = published.select("partition", "offset", F.col("timestamp").alias("published_at")).withWatermark("published_at", disorder)
-    copies = archived.select(F.col("partition").alias("_partition"), F.col("offset").alias("_offset"), "archived_at").withWatermark("archived_at", disorder)
-    same = ((F.col("partition") == F.col("_partition")) & (F.col("offset") == F.col("_offset"))
-            & (F.col("archived_at") >= F.col("published_at")) & (F.col("archived_at") <= F.col("published_at") + F.expr(f"INTERVAL {within}")))
-    found = (sent.join(copies, same, "left_outer").select("partition", "offset", "published_at", "_offset")
-             .groupBy("partition", "offset", "published_at").agg(F.count("_offset").alias("copies")))
+    sent = (published.select("partition", "offset", F.col("timestamp").alias("time")).withWatermark("time", disorder)
+            .withColumns({"is_copy": F.lit(False), "lasts": F.lit(f"{within} 1 microsecond")}))
+    copies = (archived.where("partition is not null and offset is not null").select("partition", "offset", F.col("archived_at").alias("time"))
+              .withWatermark("time", disorder).withColumns({"is_copy": F.lit(True), "lasts": F.lit("1 microsecond")}))
+    # A message is open for its copies from when it was sent; a copy is a moment, so it joins just the messages open then.
+    together = (sent.unionByName(copies).groupBy("partition", "offset", F.session_window("time", F.col("lasts")))
+                .agg(F.collect_list(F.when(~F.col("is_copy"), F.col("time"))).alias("sent"), F.collect_list(F.when(F.col("is_copy"), F.col("time"))).alias("archived")))
+    each = together.select("partition", "offset", "sent", "archived", F.explode(F.array_distinct("sent")).alias("published_at"))
+    in_time = F.filter("archived", lambda t: (t >= F.col("published_at")) & (t <= F.col("published_at") + F.expr(f"INTERVAL {within}")))
+    # A message published again at the same time counts its copies again.
+    times = F.size(F.filter("sent", lambda t: t == F.col("published_at")))
+    found = each.select("partition", "offset", "published_at", (F.size(in_time) * times).cast("bigint").alias("copies"))
     wrong = found.where("copies <> 1").select("partition", "offset", "published_at",
                                               F.when(F.col("copies") == 0, "missing").otherwise("repeated").alias("status"), "copies")
     return start_file_sink(wrong, "parquet", report, checkpoint, trigger=trigger)

@@ -47,3 +47,18 @@ def test_lost_and_repeated_messages_are_reported_while_the_relay_runs(spark, tmp
         found.append(sorted((r.offset, r.status, r.copies) for r in spark.read.parquet(f"{tmp}/report").collect()))
     first = [(0, "missing", 0), (1, "repeated", 2), (2, "missing", 0)]
     assert found == [[], first, first + [(10 + o, status, n) for o, status, n in first]]
+
+
+def test_each_sending_is_held_against_the_copies_of_its_own_hour(spark, tmp):
+    """Messages sent again, sent without a partition and copied without end, in one stateful step."""
+    sent = [(0, 1, 0), (0, 1, 0), (0, 2, 0), (0, 2, 30), (None, 3, 0), (0, 4, 0), (0, 9, 2880)]
+    copies = [(0, 1, 5), (0, 2, 10), (0, 2, 40), (None, 3, 0), *[(0, 4, m) for m in range(0, 300, 30)], (0, 9, 2880)]
+    streams = []
+    for name, rows, time in (("sent", sent, "timestamp"), ("log", copies, "archived_at")):
+        schema = f"partition int, offset long, {time} timestamp"
+        spark.createDataFrame([(p, o, START + timedelta(minutes=m)) for p, o, m in rows], schema).write.parquet(f"{tmp}/{name}")
+        streams.append(spark.readStream.schema(schema).parquet(f"{tmp}/{name}"))
+    query = run_until_caught_up(relay.start_reconciliation(*streams, f"{tmp}/report", f"{tmp}/ckpt"))
+    found = sorted((r.offset, (r.published_at - START).seconds // 60, r.status, r.copies) for r in spark.read.parquet(f"{tmp}/report").collect())
+    assert found == [(1, 0, "repeated", 2), (2, 0, "repeated", 2), (3, 0, "missing", 0), (4, 0, "repeated", 3)]
+    assert len(query.lastProgress["stateOperators"]) == 1
